@@ -95,9 +95,12 @@ def describe(df: DataFrame, numeric: list[str], text: list[str]) -> DataFrame:
             F.struct(F.lit("count").alias("statistic"),
                      F.coalesce(F.col("count"), F.lit(0)).cast("double").alias("value"),
                      none_s.alias("text")),
-            F.struct(F.lit("unique"), F.col("unique").cast("double"), none_s),
-            F.struct(F.lit("top"), none_d, F.col("t.v").cast("string")),
-            F.struct(F.lit("freq"), F.col("t.f").cast("double"), none_s),
+            F.struct(F.lit("unique").alias("statistic"), F.col("unique").cast("double").alias("value"),
+                     none_s.alias("text")),
+            F.struct(F.lit("top").alias("statistic"), none_d.alias("value"),
+                     F.col("t.v").cast("string").alias("text")),
+            F.struct(F.lit("freq").alias("statistic"), F.col("t.f").cast("double").alias("value"),
+                     none_s.alias("text")),
         )).alias("r")).select(F.lit(c).alias("column"), "r.*"))
     return reduce(DataFrame.unionByName, parts)
 

@@ -50,7 +50,7 @@ def assert_matches(spark_df, sql: str, root: str, key: list[str], rtol=1e-7, ato
     """Same columns, same row count and equal values row by row after
     sorting both sides by ``key``."""
     con = duck(root)
-    expected = con.execute(sql).to_arrow_table()
+    expected = con.sql(sql).to_arrow_table()
     cols = list(spark_df.columns)
     assert cols == list(expected.column_names), (cols, list(expected.column_names))
     got = rows(spark_df.toArrow(), cols)
