@@ -11,12 +11,15 @@ adaptive execution, which broadcasts them after measuring their real size.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import scalar as S
 from quarry.operators import profile
-from quarry.sources.tables import read_table, csv_sink, shared_folder
+from quarry.sources.tables import read_table, csv_sink, shared_folder, table_path
+from quarry.streaming.upsert import PART, run_upsert_stream, table_stream
 
 SESSION_FIELDS = ["action", "action_type", "action_detail", "device_type"]
 COUNTED_FIELDS = ["action", "action_type", "action_detail", "device_type", "secs_elapsed"]
@@ -213,6 +216,66 @@ def session_secs_stats(spark: SparkSession, root: str) -> DataFrame:
     return session_stats(read_table(spark, root, "web_sessions"))
 
 
+SESSIONS_SCHEMA = ("user_id string, action string, action_type string, action_detail string, "
+                   "device_type string, secs_elapsed double")
+USER_BUCKETS = 64
+
+
+def session_stats_stream(spark: SparkSession, path: str, files_per_batch: int = 1,
+                         folder: str | None = None) -> DataFrame:
+    """Stream session rows from ``path`` and keep per-user row counts and
+    secs_elapsed statistics current. Users are hashed into buckets; a batch
+    stores its rows under its own id (a replay after a restart overwrites
+    them, so nothing is counted twice) and rewrites only the result buckets
+    of users it touched. Every repeated row counts."""
+    stream = table_stream(spark, path, SESSIONS_SCHEMA, files_per_batch).where(
+        F.col("user_id").isNotNull())
+
+    def recompute(history: DataFrame) -> DataFrame:
+        return history.groupBy("user_id", PART).agg(F.count(F.lit(1)).alias("rows"),
+                                                     *secs_stats_columns())
+
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
+    result = run_upsert_stream(spark, stream, bucket, recompute, "session-stats", folder)
+    return spark.read.parquet(result).select(
+        "user_id", "rows", "secs_elapsed_min", "secs_elapsed_max", "secs_elapsed_mean",
+        "secs_elapsed_median", "secs_elapsed_std")
+
+
+def session_stats_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    return session_stats_stream(spark, table_path(root, "web_sessions"))
+
+
+def approx_quantiles(sessions: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per user: exact count of secs_elapsed values and approximate median
+    and 90th percentile from a mergeable sketch (rank error at most
+    n / accuracy), for users too large for exact quantiles."""
+    q = F.percentile_approx("secs_elapsed", [0.5, 0.9], accuracy)
+    return (sessions.where(F.col("user_id").isNotNull()).groupBy("user_id")
+            .agg(F.count("secs_elapsed").alias("n"), q.alias("q"))
+            .select("user_id", "n", F.col("q")[0].alias("q50"), F.col("q")[1].alias("q90")))
+
+
+def session_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    return approx_quantiles(read_table(spark, root, "web_sessions"))
+
+
+DOMAIN_TABLES = ["signups", "web_sessions", "destinations", "age_gender_bkts", "sensor_windows",
+                 "gas_prices", "capped_contracts", "flex_contracts", "curve_points", "futures_ticks",
+                 "listings", "track_points"]
+
+
+def table_profiles(spark: SparkSession, root: str, tables: list[str] = DOMAIN_TABLES) -> DataFrame:
+    """Row count and per-column type, non-NULL count and missing flag for
+    every table; one aggregation pass per table."""
+    return reduce(DataFrame.unionByName,
+                  [profile.table_profile(read_table(spark, root, t), t) for t in tables])
+
+
+def table_profile(spark: SparkSession, root: str) -> DataFrame:
+    return table_profiles(spark, root)
+
+
 def session_field_counts(spark: SparkSession, root: str) -> DataFrame:
     return non_null_counts(read_table(spark, root, "web_sessions"))
 

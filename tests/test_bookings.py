@@ -3,10 +3,18 @@ result must keep."""
 
 from __future__ import annotations
 
+import math
+import os
+import tempfile
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import bookings as B
+from tests.conftest import duck
 from tests.oracle import assert_matches
 
 CASES = [
@@ -65,3 +73,47 @@ def test_weights_sum(spark, sf001):
     k = w.select("country_destination").distinct().count()
     per = w.groupBy("country_destination").agg(F.sum("weight").alias("s")).collect()
     assert all(abs(r["s"] - n / k) < 1e-6 for r in per)
+
+
+def test_session_stream_restart_matches_batch_stats(spark, odd):
+    work = tempfile.mkdtemp(prefix="quarry-sessions-")
+    data = os.path.join(work, "in")
+    os.makedirs(data)
+    rows = spark.read.parquet(f"{odd}/web_sessions.parquet").toPandas().sample(frac=1.0, random_state=5)
+    chunks = np.array_split(rows, 5)
+    for i, ch in enumerate(chunks[:2]):
+        pq.write_table(pa.Table.from_pandas(ch, preserve_index=False), os.path.join(data, f"p{i}.parquet"))
+    state = os.path.join(work, "state")
+    B.session_stats_stream(spark, data, folder=state)
+    for i, ch in enumerate(chunks[2:], start=2):
+        pq.write_table(pa.Table.from_pandas(ch, preserve_index=False), os.path.join(data, f"p{i}.parquet"))
+    out = B.session_stats_stream(spark, data, folder=state)
+    sql = ("SELECT user_id, count(*) AS rows, " + B._SECS_STATS_SQL
+           + " FROM web_sessions WHERE user_id IS NOT NULL GROUP BY user_id")
+    assert_matches(out, sql, odd, ["user_id"], rtol=1e-9)
+
+
+def test_approx_quantiles_within_rank_tolerance(spark, sf001):
+    got = {r["user_id"]: r for r in B.session_quantiles_approx(spark, sf001).collect()}
+    pdf = spark.read.parquet(f"{sf001}/web_sessions.parquet").toPandas()
+    pdf = pdf[pdf.user_id.notna()]
+    assert set(got) == set(pdf.user_id.unique())
+    for uid, g in pdf.groupby("user_id"):
+        v = np.sort(g.secs_elapsed.dropna().to_numpy())
+        r = got[uid]
+        assert r["n"] == len(v)
+        if len(v) == 0:
+            assert r["q50"] is None and r["q90"] is None
+            continue
+        for p, q in ((0.5, r["q50"]), (0.9, r["q90"])):
+            exact = math.ceil(p * len(v))
+            ranks = np.nonzero(v == q)[0] + 1
+            assert len(ranks) and np.min(np.abs(ranks - exact)) <= 0.01 * len(v) + 1
+
+
+def test_table_profile_counts(spark, odd):
+    prof = B.table_profile(spark, odd).collect()
+    con = duck(odd)
+    for r in prof:
+        rows, nn = con.execute(f'SELECT count(*), count("{r["column"]}") FROM {r["table"]}').fetchone()
+        assert (r["rows"], r["non_null"], r["missing"]) == (rows, nn, nn < rows), r
