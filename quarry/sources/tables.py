@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,17 +42,28 @@ def csv_sink(df: DataFrame, path: str, sep: str = ",") -> str:
     return path
 
 
-def shared_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, shared by the cluster.
 
-    The location comes from ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory); it must be set, because machine-local scratch space
-    is not visible to every executor on a cluster.
+    Taken from the context or from ``spark.checkpoint.dir``. Only a local
+    session without one gets a fresh scratch folder; on a cluster the
+    setting is required, because machine-local space is not visible to
+    every executor.
     """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current[len("file:"):] if current.startswith("file:") else current
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    base = base[len("file:"):] if base.startswith("file:") else base
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        base = tempfile.mkdtemp(prefix="quarry-checkpoints-")
+    sc.setCheckpointDir(base)
+    current = sc.getCheckpointDir()
+    return current[len("file:"):] if current.startswith("file:") else current
+
+
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the cluster's shared checkpoint directory."""
+    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
