@@ -141,7 +141,7 @@ def fit_feature_classifier(train: DataFrame, test: DataFrame, features: list[str
         ev = MulticlassClassificationEvaluator(labelCol=label, metricName="logLoss",
                                                probabilityCol="probability")
         model = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=ev,
-                               numFolds=folds, seed=seed).fit(train).bestModel
+                               numFolds=folds, seed=seed, parallelism=4).fit(train).bestModel
     else:
         lr.setRegParam(float(reg))
         model = pipe.fit(train)
