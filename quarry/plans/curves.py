@@ -136,13 +136,28 @@ def _downhill(values: np.ndarray, start: int) -> int:
 def _batched_lsq(D: np.ndarray, y: np.ndarray):
     """Least squares for a stack of designs D (F, n, k): coefficients (F, k)
     and residual sums of squares (F,)."""
-    G = np.einsum("fni,fnj->fij", D, D) + 1e-12 * np.eye(D.shape[2])
-    b = np.einsum("fni,n->fi", D, y)
+    Dt = D.transpose(0, 2, 1)
+    G = Dt @ D + 1e-12 * np.eye(D.shape[2])
+    b = Dt @ y
     c = np.linalg.solve(G, b[..., None])[..., 0]
-    r = y[None, :] - np.einsum("fni,fi->fn", D, c)
+    r = y[None, :] - (D @ c[..., None])[..., 0]
     return c, (r * r).sum(axis=1)
 
 
+class _Profile:
+    """A stack of designs whose Gram inverses are reused for many targets:
+    for target r, c = G^-1 D'r and SSE = r'r - c'D'r."""
+
+    def __init__(self, D: np.ndarray):
+        self.Dt = D.transpose(0, 2, 1)
+        self.Ginv = np.linalg.inv(self.Dt @ D + 1e-12 * np.eye(D.shape[2]))
+
+    def solve(self, r: np.ndarray):
+        b = self.Dt @ r
+        c = (self.Ginv @ b[..., None])[..., 0]
+        return c, float(r @ r) - (c * b).sum(axis=1)
+
+
 def _log_designs(x: np.ndarray, xl0: np.ndarray) -> np.ndarray:
     logs = np.log(x[None, :] - xl0[:, None])
     return np.stack([logs, np.ones_like(logs)], axis=2)
@@ -176,13 +191,12 @@ def _log_candidates(x: np.ndarray, y: np.ndarray, spread: int = 40) -> list[np.n
     return [np.array([al, g, wl0, c - al * math.log(wl0)]) for (al, c), g in zip(coef, xl0[picks])]
 
 
-def _cos_stage(x: np.ndarray, r: np.ndarray) -> np.ndarray:
+def _cos_stage(x: np.ndarray, r: np.ndarray, freqs: np.ndarray, prof: _Profile) -> np.ndarray:
     """Cosine-plus-line stage by variable projection: for a given wc the
     model is linear in cos, sin, x and 1; the profile over wc is walked
     downhill from the start value, then polished."""
     _, _, wc0, _, _ = COS_START
-    freqs = np.linspace(1e-3, 4 * wc0, 1200)
-    coef, sse = _batched_lsq(_cos_designs(x, freqs), r)
+    coef, sse = prof.solve(r)
     k = _downhill(sse, int(np.argmin(np.abs(freqs - wc0))))
     w = freqs[k]
     a, b, yx, yc0 = coef[k]
@@ -196,9 +210,11 @@ def fit_curve(x: np.ndarray, y: np.ndarray):
     """Stage one: logarithm on y; stage two: cosine plus line on what is
     left. Of the stage-one candidates, the one giving the smallest final
     error is kept."""
+    freqs = np.linspace(1e-3, 4 * COS_START[2], 1200)
+    prof = _Profile(_cos_designs(x, freqs))
     best, best_sse = None, np.inf
     for p1 in _log_candidates(x, y):
-        p2 = _cos_stage(x, y - _f1(p1, x))
+        p2 = _cos_stage(x, y - _f1(p1, x), freqs, prof)
         p = np.concatenate([p1, p2])
         e = y - model(p, x)
         sse = float(e @ e)
