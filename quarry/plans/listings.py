@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import profile
+from quarry.operators.linear import gram_sums, indicator_columns, ordered_positions, predict, solve
 from quarry.sources.tables import read_table
 
 NUMERIC = ["size", "bedrooms", "bathrooms", "price"]
@@ -384,6 +385,84 @@ def listing_sample(spark: SparkSession, root: str, n: int = 1000, seed: int = 7)
     return sample_rows(_listings(spark, root), "listing_id", n, seed)
 
 
+# ------------------------------------------------------------ linear models
+
+def contiguous_folds(df: DataFrame, order: str, k: int = 5) -> DataFrame:
+    """Fold 1..k as contiguous blocks in ``order``; the first n mod k blocks
+    hold one row more."""
+    pos = ordered_positions(df, order)
+    n = pos.count()
+    base, extra = divmod(n, k)
+    big = extra * (base + 1)
+    p = F.col("pos")
+    fold = (F.when(p < big, F.floor(p / (base + 1)) + 1)
+            .otherwise(F.lit(extra + 1) + (F.floor((p - big) / base) if base else F.lit(0))))
+    return pos.withColumn("fold", fold.cast("int")).drop("pos")
+
+
+def fold_ols(rows: DataFrame, numeric: list[str], categories: list[str], y: str, k: int = 5) -> DataFrame:
+    """Per fold: OLS with intercept on the training folds (indicators for
+    category levels seen in training, first level in binary order left out),
+    then train and validation R^2 from a second pass over the rows; fold 0
+    holds the mean R^2s."""
+    spark = rows.sparkSession
+    names, cols = list(numeric), {c: F.col(c).cast("double") for c in numeric}
+    groups = {}
+    for c in categories:
+        lv, ind = indicator_columns(rows, c)
+        groups[c] = lv
+        names += lv
+        cols.update(ind)
+    X = rows.select("fold", F.col(y).cast("double").alias("y"), *[e.alias(n) for n, e in cols.items()])
+    sums = gram_sums(X, names, "y", "fold")
+    total = {key: sum(v[key] for v in sums.values()) for key in ("n", "G", "b", "sy", "syy")}
+    betas, means, counts = {}, {}, {}
+    for f in range(1, k + 1):
+        part = sums.get(f, {"n": 0, "G": 0.0, "b": 0.0, "sy": 0.0})
+        G, b = total["G"] - part["G"], total["b"] - part["b"]
+        keep = [0] + [1 + i for i in range(len(numeric))]
+        for c in categories:
+            seen = [1 + names.index(lv) for lv in groups[c] if G[1 + names.index(lv), 1 + names.index(lv)] > 0]
+            keep += seen[1:]
+        betas[f] = solve(G, b, sorted(keep))
+        n_train = total["n"] - part["n"]
+        counts[f] = (n_train, part["n"])
+        means[f] = ((total["sy"] - part["sy"]) / n_train if n_train else None,
+                    part["sy"] / part["n"] if part["n"] else None)
+    aggs = []
+    for f in range(1, k + 1):
+        e = F.col("y") - predict(betas[f], names)
+        tr, va = F.col("fold") != f, F.col("fold") == f
+        mt, mv = means[f]
+        aggs += [F.sum(F.when(tr, e * e)).alias(f"sse_t{f}"), F.sum(F.when(va, e * e)).alias(f"sse_v{f}"),
+                 F.sum(F.when(tr, (F.col("y") - F.lit(mt)) ** 2)).alias(f"sst_t{f}") if mt is not None
+                 else F.lit(None).alias(f"sst_t{f}"),
+                 F.sum(F.when(va, (F.col("y") - F.lit(mv)) ** 2)).alias(f"sst_v{f}") if mv is not None
+                 else F.lit(None).alias(f"sst_v{f}")]
+    r = X.agg(*aggs).first()
+
+    def r2(sse, sst):
+        return 1 - sse / sst if sse is not None and sst else None
+
+    out = [(f, counts[f][0], counts[f][1], r2(r[f"sse_t{f}"], r[f"sst_t{f}"]), r2(r[f"sse_v{f}"], r[f"sst_v{f}"]))
+           for f in range(1, k + 1)]
+    tr = [o[3] for o in out if o[3] is not None]
+    va = [o[4] for o in out if o[4] is not None]
+    out.append((0, None, None, sum(tr) / len(tr) if tr else None, sum(va) / len(va) if va else None))
+    return spark.createDataFrame(out, "fold int, n_train bigint, n_valid bigint, r2_train double, r2_valid double")
+
+
+def model_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Repaired listings usable by a linear model (no NULL regressor)."""
+    return repaired(_listings(spark, root)).where(
+        F.col("size").isNotNull() & F.col("bathrooms").isNotNull() & F.col("price").isNotNull())
+
+
+def listing_ols_cross_validation(spark: SparkSession, root: str) -> DataFrame:
+    rows = contiguous_folds(model_rows(spark, root), "listing_id")
+    return fold_ols(rows, ["size", "bedrooms", "bathrooms"], ["neighbourhood", "building"], "price")
+
+
 # ------------------------------------------------------ reference SQL (DuckDB)
 
 _BATH_SQL = """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,3 +56,57 @@ def test_sample_is_stable_under_repartitioning(spark, sf001):
 def test_verdict_counts_add_up(spark, sf001):
     v = L.listing_price_band(spark, sf001)
     assert L.verdict_counts(v).agg(F.sum("n")).first()[0] == v.count()
+
+
+def _brute_force_cv(pdf, k=5):
+    pdf = pdf.sort_values("listing_id").reset_index(drop=True)
+    n = len(pdf)
+    base, extra = divmod(n, k)
+    sizes = [base + 1] * extra + [base] * (k - extra)
+    fold = np.repeat(np.arange(1, k + 1), sizes)
+    out = []
+    for f in range(1, k + 1):
+        tr, va = pdf[fold != f], pdf[fold == f]
+
+        def design(d, levels):
+            cols = [np.ones(len(d)), d["size"].to_numpy(float), d["bedrooms"].to_numpy(float),
+                    d["bathrooms"].to_numpy(float)]
+            for c, lv in levels:
+                cols.append((d[c] == lv).to_numpy(float))
+            return np.column_stack(cols)
+
+        levels = []
+        for c in ["neighbourhood", "building"]:
+            seen = sorted(tr[c].dropna().unique(), key=lambda v: v.encode("utf-8"))
+            levels += [(c, lv) for lv in seen[1:]]
+        Xt, Xv = design(tr, levels), design(va, levels)
+        yt, yv = tr["price"].to_numpy(float), va["price"].to_numpy(float)
+        beta = np.linalg.lstsq(Xt, yt, rcond=None)[0]
+
+        def r2(X, y):
+            e = y - X @ beta
+            return 1 - (e @ e) / ((y - y.mean()) @ (y - y.mean()))
+
+        out.append((f, len(tr), len(va), r2(Xt, yt), r2(Xv, yv)))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fold_ols_matches_brute_force(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = {r.fold: r for r in L.listing_ols_cross_validation(spark, root).collect()}
+    exp = _brute_force_cv(L.model_rows(spark, root).toPandas())
+    for f, ntr, nva, r2t, r2v in exp:
+        g = got[f]
+        assert (g.n_train, g.n_valid) == (ntr, nva)
+        assert g.r2_train == pytest.approx(r2t, abs=1e-6) and g.r2_valid == pytest.approx(r2v, abs=1e-6)
+    assert got[0].r2_valid == pytest.approx(np.mean([e[4] for e in exp]), abs=1e-6)
+
+
+def test_positions_are_dense_and_ordered(spark, sf001):
+    from quarry.operators.linear import ordered_positions
+
+    df = spark.read.parquet(f"{sf001}/listings.parquet").repartition(5)
+    pos = ordered_positions(df, "listing_id").select("listing_id", "pos").toPandas().sort_values("pos")
+    assert list(pos["pos"]) == list(range(len(pos)))
+    assert pos["listing_id"].is_monotonic_increasing
