@@ -90,14 +90,18 @@ def _shifted_log(c):
     return F.when(c + 0.01 > 0, F.ln(c + 0.01))
 
 
-def engineer(rep: DataFrame) -> DataFrame:
-    """Frequency, room, per-square-metre and power features."""
-    per_building = rep.where(F.col("building").isNotNull()).groupBy("building").agg(
+def engineer(rep: DataFrame, learn: DataFrame | None = None) -> DataFrame:
+    """Frequency, room, per-square-metre and power features. The lookups
+    (counts and medians per building and region) are learned from ``learn``
+    (all of ``rep`` by default), so a model can learn them from its training
+    rows only."""
+    src = rep if learn is None else learn
+    per_building = src.where(F.col("building").isNotNull()).groupBy("building").agg(
         F.count(F.lit(1)).alias("building_count"),
         F.median(F.try_divide("price", "size")).alias("median_meter_price_in_building"))
-    per_pair = rep.where(F.col("building").isNotNull()).groupBy("neighbourhood", "building").agg(
+    per_pair = src.where(F.col("building").isNotNull()).groupBy("neighbourhood", "building").agg(
         F.count(F.lit(1)).alias("building_count_in_region"))
-    per_region = rep.groupBy("neighbourhood").agg(
+    per_region = src.groupBy("neighbourhood").agg(
         F.median(F.try_divide("price", "size")).alias("median_meter_price_in_region"))
     x = (rep.join(per_building, "building", "left").join(per_pair, ["neighbourhood", "building"], "left")
          .join(per_region, "neighbourhood", "left"))
@@ -452,6 +456,71 @@ def fold_ols(rows: DataFrame, numeric: list[str], categories: list[str], y: str,
     return spark.createDataFrame(out, "fold int, n_train bigint, n_valid bigint, r2_train double, r2_valid double")
 
 
+MODEL_FEATURES = (["size", "bedrooms", "bathrooms", "median_size_in_building", "median_price_in_building",
+                   "building_count", "building_count_in_region", "total_rooms", "average_room_size",
+                   "median_meter_price_in_building", "median_meter_price_in_region"]
+                  + [f"{c}_sqr" for c in SQR_FEATURES] + [f"{c}_sqrt" for c in ROOT_LOG_FEATURES]
+                  + [f"{c}_log" for c in ROOT_LOG_FEATURES])
+HOLDOUT_BUCKETS = 5
+
+
+def holdout_split(df: DataFrame, key: str = "listing_id", seed: int = 7) -> tuple[DataFrame, DataFrame]:
+    """About four fifths for training and one fifth held out, by a hash of
+    the key: the same rows whatever the partitioning."""
+    held = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(HOLDOUT_BUCKETS)) == 0
+    return df.where(~held), df.where(held)
+
+
+def standardised_design(train: DataFrame, frames: list[DataFrame], features: list[str],
+                        categories: list[str]) -> tuple[list[str], list[DataFrame]]:
+    """Numeric features mean-imputed and standardised with training-row
+    statistics, plus indicators of category levels seen in training (the
+    first in binary order left out)."""
+    st = train.agg(*[F.avg(F.col(f).cast("double")).alias(f"m{i}") for i, f in enumerate(features)],
+                   *[F.stddev_pop(F.col(f).cast("double")).alias(f"s{i}") for i, f in enumerate(features)]).first()
+    exprs, names = [], []
+    for i, f in enumerate(features):
+        m, sd = st[f"m{i}"], st[f"s{i}"]
+        if m is None or not sd:
+            continue
+        exprs.append(((F.coalesce(F.col(f).cast("double"), F.lit(m)) - F.lit(m)) / F.lit(sd)).alias(f))
+        names.append(f)
+    for c in categories:
+        lv, ind = indicator_columns(train, c)
+        for n in lv[1:]:
+            exprs.append(ind[n].alias(n))
+            names.append(n)
+    keep = ["listing_id", F.col("price").cast("double").alias("price")]
+    return names, [d.select(*keep, *exprs) for d in frames]
+
+
+def fit_price_model(train: DataFrame, names: list[str]):
+    g = gram_sums(train, names, "price")[None]
+    return solve(g["G"], g["b"])
+
+
+def price_valuation(listings: DataFrame) -> tuple[DataFrame, dict]:
+    """Repair, split, learn encodings and scalers on training rows, fit OLS,
+    and give each held-out listing a verdict against the training RMSE."""
+    rep = repaired(listings).where(F.col("size").isNotNull() & F.col("price").isNotNull())
+    train_rep, test_rep = holdout_split(rep)
+    feats = engineer(rep, learn=train_rep)
+    train_f, test_f = holdout_split(feats)
+    names, (Xtr, Xte) = standardised_design(train_f, [train_f, test_f], MODEL_FEATURES, ["neighbourhood"])
+    beta = fit_price_model(Xtr, names)
+    pred = predict(beta, names)
+    train_m = regression_metrics(Xtr.withColumn("yhat", pred), "price", "yhat").first()
+    std = float(train_m["rmse"])
+    scored = Xte.select("listing_id", F.col("price").alias("actual_price"), pred.alias("predicted_price"))
+    v = price_verdict(scored, "predicted_price", "actual_price", std).select(
+        "listing_id", "actual_price", "predicted_price", "std", "verdict")
+    return v, {"train_rmse": std, "train_r2": train_m["r2"]}
+
+
+def listing_price_valuation(spark: SparkSession, root: str) -> DataFrame:
+    return price_valuation(_listings(spark, root))[0]
+
+
 def model_rows(spark: SparkSession, root: str) -> DataFrame:
     """Repaired listings usable by a linear model (no NULL regressor)."""
     return repaired(_listings(spark, root)).where(

@@ -110,3 +110,35 @@ def test_positions_are_dense_and_ordered(spark, sf001):
     pos = ordered_positions(df, "listing_id").select("listing_id", "pos").toPandas().sort_values("pos")
     assert list(pos["pos"]) == list(range(len(pos)))
     assert pos["listing_id"].is_monotonic_increasing
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_price_valuation_laws(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    v = L.listing_price_valuation(spark, root).toPandas()
+    assert v["std"].nunique() == 1
+    hi, lo = v.predicted_price + v["std"], v.predicted_price - v["std"]
+    exp = np.where(v.actual_price > hi, "Overpriced", np.where(v.actual_price < lo, "Underpriced", "Fairly priced"))
+    assert (v.verdict == exp).all()
+    e = v.actual_price - v.predicted_price
+    r2 = 1 - (e ** 2).sum() / ((v.actual_price - v.actual_price.mean()) ** 2).sum()
+    assert r2 >= 0.6, r2
+    n = spark.read.parquet(f"{root}/listings.parquet").count()
+    assert 0.1 * n < len(v) < 0.3 * n
+
+
+def test_price_model_is_exact_least_squares(spark, sf001):
+    from quarry.operators.linear import gram_sums
+
+    rep = L.repaired(spark.read.parquet(f"{sf001}/listings.parquet"))
+    tr, _ = L.holdout_split(L.engineer(rep))
+    names, (X,) = L.standardised_design(tr, [tr], L.MODEL_FEATURES, ["neighbourhood"])
+    beta = L.fit_price_model(X, names)
+    pdf = X.toPandas()
+    A = np.column_stack([np.ones(len(pdf))] + [pdf[c].to_numpy(float) for c in names])
+    ref = np.linalg.lstsq(A, pdf["price"].to_numpy(float), rcond=None)[0]
+    y = pdf["price"].to_numpy(float)
+    sse, sse_ref = ((y - A @ beta) ** 2).sum(), ((y - A @ ref) ** 2).sum()
+    assert sse <= sse_ref * (1 + 1e-6)
+    assert np.max(np.abs(A @ beta - A @ ref)) <= 1e-3 * y.std()
+    assert gram_sums(X, names, "price")[None]["n"] == len(pdf)
