@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import profile
-from quarry.operators.linear import gram_sums, indicator_columns, ordered_positions, predict, solve
-from quarry.sources.tables import read_table
+from quarry.operators.linear import (gram_sums, indicator_columns, ordered_positions, permutation_importance,
+                                     predict, solve)
+from quarry.sources.tables import materialize, read_table
 
 NUMERIC = ["size", "bedrooms", "bathrooms", "price"]
 TEXT = ["neighbourhood", "building"]
@@ -499,12 +500,19 @@ def fit_price_model(train: DataFrame, names: list[str]):
     return solve(g["G"], g["b"])
 
 
+def model_features(rep: DataFrame, learn: DataFrame) -> DataFrame:
+    """Engineered features with lookups learned from ``learn``, written to
+    the checkpoint folder: models reuse them many times, and cutting the
+    lineage keeps their plans small."""
+    return materialize(engineer(rep, learn=learn), "listing-features")
+
+
 def price_valuation(listings: DataFrame) -> tuple[DataFrame, dict]:
     """Repair, split, learn encodings and scalers on training rows, fit OLS,
     and give each held-out listing a verdict against the training RMSE."""
     rep = repaired(listings).where(F.col("size").isNotNull() & F.col("price").isNotNull())
     train_rep, test_rep = holdout_split(rep)
-    feats = engineer(rep, learn=train_rep)
+    feats = model_features(rep, train_rep)
     train_f, test_f = holdout_split(feats)
     names, (Xtr, Xte) = standardised_design(train_f, [train_f, test_f], MODEL_FEATURES, ["neighbourhood"])
     beta = fit_price_model(Xtr, names)
@@ -521,6 +529,23 @@ def listing_price_valuation(spark: SparkSession, root: str) -> DataFrame:
     return price_valuation(_listings(spark, root))[0]
 
 
+def held_out_importance(listings: DataFrame, repeats: int = 5, seed: int = 7) -> DataFrame:
+    """Permutation importance of the linear price model (the valuation's
+    training-only features, encoders and scaler) on the held-out fifth."""
+    rep = repaired(listings).where(F.col("size").isNotNull() & F.col("price").isNotNull())
+    train_rep, _ = holdout_split(rep)
+    train_f, test_f = holdout_split(model_features(rep, train_rep))
+    names, (Xtr, Xte) = standardised_design(train_f, [train_f, test_f], MODEL_FEATURES, ["neighbourhood"])
+    beta = fit_price_model(Xtr, names)
+    # the held-out design is scanned once per feature and repeat
+    Xte = materialize(Xte, "listing-holdout-design")
+    return permutation_importance(Xte, "listing_id", "price", names, beta, repeats, seed)
+
+
+def listing_permutation_importance(spark: SparkSession, root: str) -> DataFrame:
+    return held_out_importance(_listings(spark, root))
+
+
 def model_rows(spark: SparkSession, root: str) -> DataFrame:
     """Repaired listings usable by a linear model (no NULL regressor)."""
     return repaired(_listings(spark, root)).where(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,3 +143,36 @@ def test_price_model_is_exact_least_squares(spark, sf001):
     assert sse <= sse_ref * (1 + 1e-6)
     assert np.max(np.abs(A @ beta - A @ ref)) <= 1e-3 * y.std()
     assert gram_sums(X, names, "price")[None]["n"] == len(pdf)
+
+
+def test_permutation_importance_matches_brute_force(spark):
+    from quarry.operators.linear import permutation_importance
+
+    # made-up rows: three features, one with a zero coefficient
+    rng = np.random.default_rng(4)
+    n = 60
+    X = rng.normal(size=(n, 3))
+    y = 1.0 + 2.0 * X[:, 0] - 1.0 * X[:, 1] + rng.normal(0, 0.3, n)
+    pdf = pd.DataFrame({"k": np.arange(n) * 7 + 3, "y": y, "a": X[:, 0], "b": X[:, 1], "c": X[:, 2]})
+    df = spark.createDataFrame(pdf)
+    beta = np.array([1.0, 2.0, -1.0, 0.0])
+    got = {r.feature: r for r in permutation_importance(df, "k", "y", ["a", "b", "c"], beta, 5, 9).collect()}
+    keys = pdf.sort_values("k").reset_index(drop=True)
+    yhat = beta[0] + keys[["a", "b", "c"]].to_numpy() @ beta[1:]
+    sst = ((keys.y - keys.y.mean()) ** 2).sum()
+    base = 1 - ((keys.y - yhat) ** 2).sum() / sst
+    for j, f in enumerate(["a", "b", "c"]):
+        drops = []
+        for r in range(5):
+            h = spark.createDataFrame(keys[["k"]]).select(
+                "k", F.xxhash64("k", F.lit(j), F.lit(r), F.lit(9)).alias("h")).toPandas()
+            rank = h.sort_values("h").reset_index(drop=True).reset_index().set_index("k")["index"]
+            x = keys[f].to_numpy()
+            x_perm = x[rank.loc[keys.k].to_numpy()]   # row i takes the value at position rank(i)
+            yp = yhat + beta[1 + j] * (x_perm - x)
+            drops.append(base - (1 - ((keys.y - yp) ** 2).sum() / sst))
+        g = got[f]
+        assert g.importance_mean == pytest.approx(np.mean(drops), abs=1e-9)
+        assert g.importance_std == pytest.approx(np.std(drops), abs=1e-9)
+    assert got["c"].importance_mean == 0 and not got["c"].keep
+    assert got["a"].rank == 1
