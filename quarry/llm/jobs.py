@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.bpe import load_vocabulary
 from quarry.llm.exact_copies import copy_groups
+from quarry.llm.jaccard_join import similar_documents
 from quarry.llm.packing import pack
 from quarry.llm.source_mix import mix
 from quarry.llm.token_files import read_token_files, write_token_files
@@ -39,3 +40,8 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes of each document."""
     drawn = mix(read_table(spark, root, "documents"))
     return drawn.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85% of their distinct 4-word shingles."""
+    return similar_documents(read_table(spark, root, "documents"), width=4, percent=85)
