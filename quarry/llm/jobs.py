@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.bpe import load_vocabulary
+from quarry.llm.compression_quality import fit_quality, quality_score
 from quarry.llm.exact_copies import copy_groups
 from quarry.llm.jaccard_join import similar_documents
 from quarry.llm.packing import pack
@@ -45,3 +46,19 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85% of their distinct 4-word shingles."""
     return similar_documents(read_table(spark, root, "documents"), width=4, percent=85)
+
+
+GOOD_FROM = 0.7
+
+
+def _held_out() -> Column:
+    """A quarter of the ids, kept from fitting so that the score can be judged."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, learned from labelled ones outside the held-out quarter."""
+    documents = read_table(spark, root, "documents")
+    model = fit_quality(documents, read_table(spark, root, "labels").where(~_held_out()))
+    scored = documents.select("doc_id", _held_out().alias("held_out"), quality_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
