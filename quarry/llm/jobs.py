@@ -9,9 +9,12 @@ from quarry.llm.bpe import load_vocabulary
 from quarry.llm.compression_quality import fit_quality, quality_score
 from quarry.llm.exact_copies import copy_groups
 from quarry.llm.jaccard_join import similar_documents
+from quarry.llm.line_dedup import repeated_lines
 from quarry.llm.packing import pack
 from quarry.llm.source_mix import mix
 from quarry.llm.token_files import read_token_files, write_token_files
+from quarry.llm.url_templates import judge_urls
+from quarry.llm.vector_search import nearest
 from quarry.sources.tables import read_table, shared_folder
 
 
@@ -62,3 +65,23 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     model = fit_quality(documents, read_table(spark, root, "labels").where(~_held_out()))
     scored = documents.select("doc_id", _held_out().alias("held_out"), quality_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 embeddings nearest to every twentieth one, by inner product."""
+    vectors = read_table(spark, root, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every document: the group of like lines it belongs to and whether it stays."""
+    return repeated_lines(read_table(spark, root, "documents"))
+
+
+#: Sites known to be worth keeping or not, most of them whole domains.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block for every page, by rule or by its path template."""
+    return judge_urls(read_table(spark, root, "pages"), URL_RULES)
