@@ -177,9 +177,11 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, i
     copies = materialize(copies.where("rows > 1").drop("rows"), "equal-sets")
     # every text by its first id; the sets that repeat are few, so rows mostly stay as they are
     placed = materialize(features.where("n > 0").join(copies, prints, "left").withColumn("first", F.coalesce("first", "id")), "firsts")
-    keyed = placed.where("id = first").select("id", F.explode("keys").alias("key"))
-    first = F.min("id").over(Window.partitionBy("key"))
-    near = components(keyed.withColumn("a", first).where("a != id"), "a", "id")
+    keyed = placed.where("id = first").select("id", "n", F.explode("keys").alias("key"))
+    # sizes between those of two sets that may link are as close, so neighbours connect them
+    by_size = Window.partitionBy("key").orderBy("n", "id")
+    smaller = keyed.select("id", "n", F.lag("id").over(by_size).alias("a"), F.lag("n").over(by_size).alias("a_n"))
+    near = components(smaller.where(F.col("a_n") * 100 >= F.col("n") * percent), "a", "id")
     members = placed.where("id = first").select("id", "n").distinct().join(near, F.col("id") == F.col("node")).drop("node")
     members = materialize(members, "near")
     possible = mark_possible(rows, key_bitmap(members, "id"), [F.col("id")], "_near").where("_near").select("id", text_column)
