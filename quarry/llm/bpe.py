@@ -23,7 +23,7 @@ END_ID = 0
 _CUT = re.compile(r" (?=\S)")
 #: A space before white space (as Unicode has it) or the end: no place to cut.
 _WIDE_SPACE = r" (?:[\s\x{b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|$)"
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -39,7 +39,7 @@ class WordEncoder:
     """Texts to ids. At most about ``remembered`` words are kept; a full
     memory starts anew, which only costs time."""
 
-    def __init__(self, vocabulary: str, remembered: int = 600_000):
+    def __init__(self, vocabulary: str, remembered: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

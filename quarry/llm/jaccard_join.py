@@ -30,7 +30,7 @@ TILE_SHINGLES = 500_000
 #: The most frequent shingles are known to every task, to be used last. Only
 #: speed depends on the list, never the result.
 FREQUENT = 200_000
-_COUNTED_AT_ONCE = 4_000_000
+_COUNTED_AT_ONCE = 2_000_000
 
 
 def _frequent_shingles(texts: DataFrame, width: int) -> Broadcast:
@@ -39,7 +39,7 @@ def _frequent_shingles(texts: DataFrame, width: int) -> Broadcast:
     occur in it only once or twice)."""
 
     def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
-        distinct = {s.tobytes(): s for s in sets}.values()
+        distinct = {(len(s), int(s.sum())): s for s in sets}.values()
         shingles, n = np.unique(np.concatenate([*distinct, np.empty(0, np.uint64)]), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(shingles[n > 2].view("i8")), pa.array(n[n > 2])], names=["shingle", "n"])
 
