@@ -261,8 +261,7 @@ def extrapolate(params: DataFrame, end: float = X_END, steps: int = STEPS) -> Da
     """y_fit on ``steps`` even points from the largest finite x to ``end``."""
     grid = params.select("*", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("step"))
     x = F.col("max_x") + F.col("step") * (F.lit(end) - F.col("max_x")) / F.lit(steps - 1)
-    return grid.select("curve_id", F.col("step").cast("int"), x.alias("x")).join(
-        params, "curve_id").select("curve_id", "step", "x", model_column(F.col("x")).alias("y_fit"), "rmse")
+    return grid.withColumn("x", x).select("curve_id", F.col("step").cast("int"), "x", model_column(F.col("x")).alias("y_fit"), "rmse")
 
 
 def with_noise(fits: DataFrame, seed: int = 7) -> DataFrame:

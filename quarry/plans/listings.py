@@ -361,14 +361,15 @@ def scaled_matrix(df: DataFrame, numeric: list[str], category: str) -> DataFrame
     feats = {c: F.col(c).cast("double") for c in numeric}
     for lv in levels:
         feats[f"{category}_{lv}"] = F.when(F.col(category) == lv, 1.0).otherwise(0.0)
-    wide = df.select("listing_id", *[e.alias(k) for k, e in feats.items()])
-    stats = wide.agg(*[F.avg(k).alias(f"m{i}") for i, k in enumerate(feats)],
-                     *[F.stddev_pop(k).alias(f"s{i}") for i, k in enumerate(feats)]).first()
+    # columns go by position: level names may hold dots or differ in case only
+    wide = df.select("listing_id", *[e.alias(f"f{i}") for i, e in enumerate(feats.values())])
+    stats = wide.agg(*[F.avg(f"f{i}").alias(f"m{i}") for i in range(len(feats))],
+                     *[F.stddev_pop(f"f{i}").alias(f"s{i}") for i in range(len(feats))]).first()
     cols = []
     for i, k in enumerate(feats):
         m, s = stats[f"m{i}"], stats[f"s{i}"]
-        z = F.lit(0.0) if not s else (F.col(k) - F.lit(m)) / F.lit(s)
-        cols.append(F.struct(F.lit(k).alias("feature"), F.when(F.col(k).isNotNull(), z).alias("value")))
+        z = F.lit(0.0) if not s else (F.col(f"f{i}") - F.lit(m)) / F.lit(s)
+        cols.append(F.struct(F.lit(k).alias("feature"), F.when(F.col(f"f{i}").isNotNull(), z).alias("value")))
     return wide.select("listing_id", F.explode(F.array(*cols)).alias("f")).select(
         "listing_id", "f.feature", "f.value")
 

@@ -176,3 +176,11 @@ def test_permutation_importance_matches_brute_force(spark):
         assert g.importance_std == pytest.approx(np.std(drops), abs=1e-9)
     assert got["c"].importance_mean == 0 and not got["c"].keep
     assert got["a"].rank == 1
+
+
+def test_scaled_matrix_takes_any_level_name(spark):
+    names = ["St. John", "Marina", "marina", "Bay `x`"]  # made up: a dot, a backtick, two that differ in case only
+    df = spark.createDataFrame([(i, float(i), n) for i, n in enumerate(names)], "listing_id long, size double, neighbourhood string")
+    got = {(r.listing_id, r.feature): r.value for r in L.scaled_matrix(df, ["size"], "neighbourhood").collect()}
+    assert len(got) == 4 * 5
+    assert all((got[i, f"neighbourhood_{n}"] > 0) == (names[i] == n) for i in range(4) for n in names)
