@@ -1,7 +1,8 @@
 """Lines that recur across documents, exactly or with small edits.
 
 A line is its sequence of words in lower case. Every distinct line gets a
-126-bit SimHash; lines that agree in one of six blocks of 21 bits are
+126-bit SimHash of its distinct words (counted once each, or the few words that
+are everywhere would make all long lines alike); lines that agree in one of six blocks of 21 bits are
 candidates when few bits differ in all. Candidates form groups, and within a
 group pairs are verified by edit similarity until no two parts of it are left
 that belong together. Of each connected group the first occurrence stays.
@@ -27,6 +28,7 @@ BLOCKS, BLOCK_BITS = 6, 21
 #: Most differing bits of 126; unrelated lines differ in about 63.
 NEAR_BITS = 22
 _SLICE_BYTES = 1 << 20
+_SMALL_BLOCK = 64
 _LANES = np.uint64(0x0001000100010001)
 _POWERS = np.cumprod(np.full(1 << 16, 0xD6E8FEB86659FD93, np.uint64), dtype=np.uint64)
 
@@ -42,6 +44,10 @@ def _fingerprints(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     if len(own):
         at = np.arange(len(words)) - np.repeat(first, np.diff(np.r_[first, len(words)]))
         hashes[own] = mixed(np.add.reduceat(words * _POWERS[at % len(_POWERS)] + (at // len(_POWERS)).astype(np.uint64), first))
+        order = np.lexsort((words, line))
+        words, line = words[order], line[order]
+        once = np.r_[True, (words[1:] != words[:-1]) | (line[1:] != line[:-1])]
+        words, first = words[once], np.unique(line[once], return_index=True)[1]
         count = np.diff(np.r_[first, len(words)]).astype(np.uint64)
         for half, salt in ((a, 0), (b, 1)):
             salted, votes = mixed(words + np.uint64(salt)), np.zeros(len(own), np.uint64)
@@ -96,7 +102,7 @@ def _near(keys: DataFrame) -> DataFrame:
             edges = np.flatnonzero(np.diff(held[0])) + 1
             whole = held.shape[1] if batch is None else edges[-1] if len(edges) else 0
             bounds = np.r_[0, edges[edges < whole], whole]
-            links = [x for i in np.flatnonzero(np.diff(bounds) > 1) for x in connect(*held[1:, bounds[i]:bounds[i + 1]])]
+            links = [x for i in _worth_connecting(held[:, :whole], bounds) for x in connect(*held[1:, bounds[i]:bounds[i + 1]])]
             held = held[:, whole:]
             u, v = np.array(links, "i8").reshape(-1, 2).T.copy()
             yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], names=["u", "v"])
@@ -104,6 +110,22 @@ def _near(keys: DataFrame) -> DataFrame:
     return keys.repartition("key").sortWithinPartitions("key").mapInArrow(run, "u long, v long")
 
 
+def _worth_connecting(rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Blocks (of sorted rows: key, hash, and both halves) that hold a near
+    pair. Large blocks are always named, as most of them do."""
+    sizes = np.diff(bounds)
+    block = np.repeat(np.arange(len(sizes)), sizes)
+    wanted = sizes > _SMALL_BLOCK
+    at = np.flatnonzero(~wanted[block])
+    for step in range(1, _SMALL_BLOCK):
+        at = at[at + step < bounds[block[at] + 1]]
+        if not len(at):
+            break
+        apart = np.bitwise_count(rows[2, at] ^ rows[2, at + step]) + np.bitwise_count(rows[3, at] ^ rows[3, at + step])
+        wanted[block[at[apart <= NEAR_BITS]]] = True
+    return np.flatnonzero(wanted)
+
+
 def _with_end(batches: Iterator) -> Iterator:
     yield from batches
     yield None
