@@ -406,56 +406,83 @@ def contiguous_folds(df: DataFrame, order: str, k: int = 5) -> DataFrame:
     return pos.withColumn("fold", fold.cast("int")).drop("pos")
 
 
-def fold_ols(rows: DataFrame, numeric: list[str], categories: list[str], y: str, k: int = 5) -> DataFrame:
-    """Per fold: OLS with intercept on the training folds (indicators for
-    category levels seen in training, first level in binary order left out),
-    then train and validation R^2 from a second pass over the rows; fold 0
-    holds the mean R^2s."""
-    spark = rows.sparkSession
-    names, cols = list(numeric), {c: F.col(c).cast("double") for c in numeric}
-    groups = {}
-    for c in categories:
-        lv, ind = indicator_columns(rows, c)
-        groups[c] = lv
-        names += lv
-        cols.update(ind)
-    X = rows.select("fold", F.col(y).cast("double").alias("y"), *[e.alias(n) for n, e in cols.items()])
-    sums = gram_sums(X, names, "y", "fold")
-    total = {key: sum(v[key] for v in sums.values()) for key in ("n", "G", "b", "sy", "syy")}
-    betas, means, counts = {}, {}, {}
-    for f in range(1, k + 1):
-        part = sums.get(f, {"n": 0, "G": 0.0, "b": 0.0, "sy": 0.0})
-        G, b = total["G"] - part["G"], total["b"] - part["b"]
-        keep = [0] + [1 + i for i in range(len(numeric))]
-        for c in categories:
-            seen = [1 + names.index(lv) for lv in groups[c] if G[1 + names.index(lv), 1 + names.index(lv)] > 0]
-            keep += seen[1:]
-        betas[f] = solve(G, b, sorted(keep))
-        n_train = total["n"] - part["n"]
-        counts[f] = (n_train, part["n"])
-        means[f] = ((total["sy"] - part["sy"]) / n_train if n_train else None,
-                    part["sy"] / part["n"] if part["n"] else None)
-    aggs = []
-    for f in range(1, k + 1):
-        e = F.col("y") - predict(betas[f], names)
-        tr, va = F.col("fold") != f, F.col("fold") == f
-        mt, mv = means[f]
-        aggs += [F.sum(F.when(tr, e * e)).alias(f"sse_t{f}"), F.sum(F.when(va, e * e)).alias(f"sse_v{f}"),
-                 F.sum(F.when(tr, (F.col("y") - F.lit(mt)) ** 2)).alias(f"sst_t{f}") if mt is not None
-                 else F.lit(None).alias(f"sst_t{f}"),
-                 F.sum(F.when(va, (F.col("y") - F.lit(mv)) ** 2)).alias(f"sst_v{f}") if mv is not None
-                 else F.lit(None).alias(f"sst_v{f}")]
-    r = X.agg(*aggs).first()
-
-    def r2(sse, sst):
+def fold_ols(rows: DataFrame, numeric: list[str], category: str, group: str, y: str, k: int = 5) -> DataFrame:
+    """Per fold: OLS with intercept on the training folds (indicators for the
+    levels of ``category`` and ``group`` seen in training, but for the first
+    in binary order), then train and validation R^2; fold 0 holds the means.
+
+    ``group`` may have any number of levels. Its effects are eliminated by
+    sums per level, so only the few other coefficients are solved for, and the
+    effects are joined back to the rows. Where the rows leave coefficients
+    open, the smallest are taken. Every row counts in its fold; rows
+    that lack a number can neither be fitted nor scored."""
+    levels, indicators = indicator_columns(rows, category)
+    names, folds = ["y", *numeric, *levels], range(1, k + 1)
+    numbers = {"y": F.col(y).cast("double"), **{c: F.col(c).cast("double") for c in numeric}, **indicators}
+    design = materialize(rows.select("fold", F.col(group).alias("level"), *[numbers[c].alias(c) for c in names]), "fold-design")
+    counts = {r["fold"]: r["count"] for r in design.groupBy("fold").count().collect()}
+    design = design.dropna(subset=["y", *numeric])
+
+    sums = [F.sum(c).alias(c) for c in names]
+    per_level = design.groupBy("fold", "level").agg(F.count("*").alias("n"), *sums)
+    training = per_level.withColumn("model", F.explode(F.array(*map(F.lit, folds)))).where("model != fold")
+    # the first level has no indicator and shares the intercept with rows of no level
+    first = training.groupBy("model").agg(F.min("level").alias("first"))
+    training = training.join(F.broadcast(first), "model").withColumn("level", F.when(F.col("level") != F.col("first"), F.col("level")))
+    training = materialize(training.groupBy("model", "level").agg(F.sum("n").alias("n"), *sums), "fold-levels")
+
+    def products(df: DataFrame, by: str, weight: Column) -> dict[int, np.ndarray]:
+        pairs = F.array(*[F.coalesce(F.sum(F.col(a) * F.col(b) / weight), F.lit(0.0)) for a in names for b in names])
+        return {r[0]: np.reshape(r[1], (len(names), -1)) for r in df.groupBy(by).agg(pairs).collect()}
+
+    within, between = products(design, "fold", F.lit(1.0)), products(training, "model", F.col("n"))
+    base = training.where("level IS NULL").select("model", *[(F.col(c) / F.col("n")).alias(f"base_{c}") for c in names])
+    apart = training.where("level IS NOT NULL").join(F.broadcast(base), "model")
+    spans = products(apart.select("model", *[(F.col(c) / F.col("n") - F.col(f"base_{c}")).alias(c) for c in names]), "model", F.lit(1.0))
+    bases = {r[0]: np.array(r[1:]) for r in base.collect()}
+    slopes = {}
+    for f in between:
+        total = sum(m for fold, m in within.items() if fold != f)
+        moments, spread = total - between[f], np.diag(total - between[f])
+        seen = [i for i in range(1 + len(numeric), len(names)) if total[i, i] > 0]
+        keep = [i for i in [*range(1, 1 + len(numeric)), *seen[1:]] if spread[i] > 1e-12 * total[i, i]]
+        scale = np.sqrt(spread[keep])
+        slopes[f] = np.zeros(len(names) - 1)
+        slopes[f][np.array(keep, int) - 1] = np.linalg.lstsq(moments[np.ix_(keep, keep)] / np.outer(scale, scale), moments[keep, 0] / scale, rcond=1e-12)[0] / scale
+        if (free := [i for i in seen[1:] if i not in keep]) and f in spans:
+            # group levels explain these columns wholly: of all solutions take that of least norm
+            span, mean, b = spans[f], bases[f], slopes[f]
+            size = np.outer(mean[free], mean[free]) + np.eye(len(free)) + span[np.ix_(free, free)]
+            b[np.array(free) - 1] = np.linalg.solve(size, mean[free] * (mean[0] - b @ mean[1:]) + span[free, 0] - span[free, 1:] @ b)
+
+    def explained(f: int) -> Column:
+        return sum((F.lit(float(b)) * F.col(c) for b, c in zip(slopes[f], names[1:])), F.lit(0.0))
+
+    effect = F.coalesce(*[F.when(F.col("model") == f, (F.col("y") - explained(f)) / F.col("n")) for f in slopes], F.lit(0.0))
+    effects = training.select("model", "level", effect.alias("effect"))
+    shared = {r["model"]: r["effect"] for r in effects.where("level IS NULL").collect()}
+    means = {r["model"]: r["mean"] for r in training.groupBy("model").agg((F.sum("y") / F.sum("n")).alias("mean")).collect()}
+    held_means = {r["fold"]: r["mean"] for r in design.groupBy("fold").agg(F.avg("y").alias("mean")).collect()}
+    by_level = effects.where("level IS NOT NULL").groupBy("level").agg(
+        *[F.max(F.when(F.col("model") == f, F.col("effect"))).alias(f"effect_{f}") for f in folds])
+    placed = design.join(by_level, "level", "left")
+    errors = []
+    for f in slopes:
+        error = F.col("y") - F.coalesce(f"effect_{f}", F.lit(shared[f])) - explained(f)
+        for part, rows_in, mean in (("train", F.col("fold") != f, means[f]), ("valid", F.col("fold") == f, held_means.get(f))):
+            errors += [F.sum(F.when(rows_in, error * error)).alias(f"sse_{part}_{f}"),
+                       F.sum(F.when(rows_in, (F.col("y") - F.lit(mean)) ** 2)).alias(f"sst_{part}_{f}")]
+    found = placed.agg(*errors).first().asDict() if errors else {}
+
+    def r2(part: str, f: int) -> float | None:
+        sse, sst = found.get(f"sse_{part}_{f}"), found.get(f"sst_{part}_{f}")
         return 1 - sse / sst if sse is not None and sst else None
 
-    out = [(f, counts[f][0], counts[f][1], r2(r[f"sse_t{f}"], r[f"sst_t{f}"]), r2(r[f"sse_v{f}"], r[f"sst_v{f}"]))
-           for f in range(1, k + 1)]
-    tr = [o[3] for o in out if o[3] is not None]
-    va = [o[4] for o in out if o[4] is not None]
-    out.append((0, None, None, sum(tr) / len(tr) if tr else None, sum(va) / len(va) if va else None))
-    return spark.createDataFrame(out, "fold int, n_train bigint, n_valid bigint, r2_train double, r2_valid double")
+    n = sum(counts.values())
+    out = [(f, n - counts.get(f, 0), counts.get(f, 0), r2("train", f), r2("valid", f)) for f in folds]
+    averages = [float(np.mean(known)) if (known := [o[at] for o in out if o[at] is not None]) else None for at in (3, 4)]
+    out.append((0, None, None, *averages))
+    return rows.sparkSession.createDataFrame(out, "fold int, n_train bigint, n_valid bigint, r2_train double, r2_valid double")
 
 
 MODEL_FEATURES = (["size", "bedrooms", "bathrooms", "median_size_in_building", "median_price_in_building",
@@ -547,15 +574,9 @@ def listing_permutation_importance(spark: SparkSession, root: str) -> DataFrame:
     return held_out_importance(_listings(spark, root))
 
 
-def model_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Repaired listings usable by a linear model (no NULL regressor)."""
-    return repaired(_listings(spark, root)).where(
-        F.col("size").isNotNull() & F.col("bathrooms").isNotNull() & F.col("price").isNotNull())
-
-
 def listing_ols_cross_validation(spark: SparkSession, root: str) -> DataFrame:
-    rows = contiguous_folds(model_rows(spark, root), "listing_id")
-    return fold_ols(rows, ["size", "bedrooms", "bathrooms"], ["neighbourhood", "building"], "price")
+    rows = contiguous_folds(repaired(_listings(spark, root)), "listing_id")
+    return fold_ols(rows, ["size", "bedrooms", "bathrooms"], "neighbourhood", "building", "price")
 
 
 # ------------------------------------------------------ reference SQL (DuckDB)

@@ -96,7 +96,7 @@ def _brute_force_cv(pdf, k=5):
 def test_fold_ols_matches_brute_force(spark, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     got = {r.fold: r for r in L.listing_ols_cross_validation(spark, root).collect()}
-    exp = _brute_force_cv(L.model_rows(spark, root).toPandas())
+    exp = _brute_force_cv(L.repaired(spark.read.parquet(f"{root}/listings.parquet")).toPandas())
     for f, ntr, nva, r2t, r2v in exp:
         g = got[f]
         assert (g.n_train, g.n_valid) == (ntr, nva)
