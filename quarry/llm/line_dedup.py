@@ -33,9 +33,14 @@ _LANES = np.uint64(0x0001000100010001)
 _POWERS = np.cumprod(np.full(1 << 16, 0xD6E8FEB86659FD93, np.uint64), dtype=np.uint64)
 
 
-def _fingerprints(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _plain(line: str) -> str:
+    """The characters that are compared: in lower case, words one space apart."""
+    return " ".join(line.lower().split())
+
+
+def _fingerprints(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each line of ``data`` (bytes, closed by a line feed): hash of its
-    words, its length in bytes, and both halves of its SimHash."""
+    words and both halves of its SimHash."""
     ends = np.flatnonzero(data == 10)
     words, places = word_hashes(data)
     line = np.searchsorted(ends, places)
@@ -57,7 +62,7 @@ def _fingerprints(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
                     ones = sums >> np.uint64(lane) & np.uint64(0xFFFF)
                     votes |= (ones * np.uint64(2) > count).astype(np.uint64) << np.uint64(shift + lane)
             half[own] = votes & np.uint64((1 << 63) - 1)
-    return hashes, np.diff(np.r_[-1, ends]) - 1, a, b
+    return hashes, a, b
 
 
 def _lines(rows: DataFrame) -> DataFrame:
@@ -69,8 +74,10 @@ def _lines(rows: DataFrame) -> DataFrame:
             sizes = np.asarray(pc.binary_length(texts), np.int64)
             cut = np.flatnonzero(np.diff(np.cumsum(sizes) // _SLICE_BYTES, prepend=-1))
             for start, end in zip(cut, [*cut[1:], len(texts)]):
-                data = np.frombuffer("".join(texts.slice(start, end - start).to_pylist()).encode(), "u1")
-                found = _fingerprints(data)
+                text = "".join(texts.slice(start, end - start).to_pylist())
+                data = np.frombuffer(text.encode(), "u1")
+                hashes, a, b = _fingerprints(data)
+                found = hashes, np.array([len(_plain(line)) for line in text.split("\n")[:-1]], "i8"), a, b
                 each = np.add.reduceat(data == 10, np.r_[0, np.cumsum(sizes[start:end])[:-1]], dtype=np.int64)
                 number = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
                 ids = batch.column(0).take(pa.array(np.repeat(np.arange(start, end), each)))
@@ -186,7 +193,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80, id_column: str = "do
 
     def verify(tile: pa.Table) -> pa.Table:
         ids = tile.column("id").to_pylist()
-        own = [" ".join(t.lower().split()) for t in tile.column("text").to_pylist()]
+        own = [_plain(t) for t in tile.column("text").to_pylist()]
         order = sorted(range(len(ids)), key=lambda i: (len(own[i]), ids[i]))
         a, b = (np.asarray(tile.column(c).combine_chunks())[order] for c in "ab")
         sizes = np.array([len(own[i]) for i in order])

@@ -136,6 +136,16 @@ def test_repeated_lines(spark, docs, empty):
     assert repeated_lines(empty).count() == 0
 
 
+def test_large_groups_of_lines_are_cut_by_compared_length(spark, monkeypatch):
+    from quarry.llm import jaccard_join
+
+    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 100)
+    line = "the quick brown fox jumps over the lazy dog while seven wise owls watch the old river flow past the mill"
+    rows = [(1, line), (2, " " * 300 + line.replace("owls", "owl"))]
+    got = {r.doc_id: r.group_id for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: 1, 2: 1}
+
+
 def test_edit_similarity_is_levenshtein():
     random = np.random.default_rng(1)
     for _ in range(500):
