@@ -1,11 +1,12 @@
 """Lines that recur across documents, exactly or with small edits.
 
 A line is its sequence of words in lower case. Every distinct line gets a
-126-bit SimHash of its distinct words (counted once each, or the few words that
-are everywhere would make all long lines alike); lines that agree in one of six blocks of 21 bits are
-candidates when few bits differ in all. Candidates form groups, and within a
-group pairs are verified by edit similarity until no two parts of it are left
-that belong together. Of each connected group the first occurrence stays.
+signature of 60 MinHashes of its five-character pieces, so that an edit changes
+only the pieces around it. Lines that agree in a few MinHashes of one band are
+candidates when their signatures and lengths are close in all. Candidates form
+groups, and within a group pairs are verified by edit similarity until no two
+parts of it are left that belong together. Of each connected group the first
+occurrence stays.
 """
 
 from __future__ import annotations
@@ -24,12 +25,21 @@ from quarry.llm.membership import key_bitmap, mark_possible
 from quarry.llm.shingles import mixed, word_hashes
 from quarry.sources.tables import materialize
 
-BLOCKS, BLOCK_BITS = 6, 21
-#: Most differing bits of 126; unrelated lines differ in about 63.
-NEAR_BITS = 22
+PIECE, HASHES = 5, 60
+#: Lines of up to so many characters have few pieces, and one edit changes a
+#: large share of them: two MinHashes in common are enough, otherwise three.
+SHORT = 64
+#: Least number of MinHashes that agree in their last two bits, for short lines
+#: and others. Unrelated lines agree in about 20 of 60.
+ALIKE_SHORT, ALIKE = 28, 34
+#: Lengths are kept in 8 bits, as powers of this.
+_LENGTH_STEP = 1.05
 _SLICE_BYTES = 1 << 20
 _SMALL_BLOCK = 64
-_LANES = np.uint64(0x0001000100010001)
+_PIECES_AT_ONCE = 1 << 16
+_RANDOM = np.random.default_rng(11)
+_TURNS, _SALTS = (_RANDOM.integers(1, 1 << 31, n, np.uint32) * np.uint32(2) + np.uint32(1) for n in (PIECE, HASHES))
+_PAIRS, _HASH_BITS = np.uint64(0x5555555555555555), np.uint64((1 << HASHES) - 1)
 _POWERS = np.cumprod(np.full(1 << 16, 0xD6E8FEB86659FD93, np.uint64), dtype=np.uint64)
 
 
@@ -38,31 +48,86 @@ def _plain(line: str) -> str:
     return " ".join(line.lower().split())
 
 
-def _fingerprints(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each line of ``data`` (bytes, closed by a line feed): hash of its
-    words and both halves of its SimHash."""
+def _word_sequences(data: np.ndarray) -> np.ndarray:
+    """For each line of ``data`` (bytes, closed by a line feed) a hash of its words."""
     ends = np.flatnonzero(data == 10)
     words, places = word_hashes(data)
-    line = np.searchsorted(ends, places)
-    own, first = np.unique(line, return_index=True)
-    hashes, a, b = (np.zeros(len(ends), np.uint64) for _ in range(3))
+    own, first = np.unique(np.searchsorted(ends, places), return_index=True)
+    hashes = np.zeros(len(ends), np.uint64)
     if len(own):
         at = np.arange(len(words)) - np.repeat(first, np.diff(np.r_[first, len(words)]))
         hashes[own] = mixed(np.add.reduceat(words * _POWERS[at % len(_POWERS)] + (at // len(_POWERS)).astype(np.uint64), first))
-        order = np.lexsort((words, line))
-        words, line = words[order], line[order]
-        once = np.r_[True, (words[1:] != words[:-1]) | (line[1:] != line[:-1])]
-        words, first = words[once], np.unique(line[once], return_index=True)[1]
-        count = np.diff(np.r_[first, len(words)]).astype(np.uint64)
-        for half, salt in ((a, 0), (b, 1)):
-            salted, votes = mixed(words + np.uint64(salt)), np.zeros(len(own), np.uint64)
-            for shift in range(16):  # four bits at a time are counted, each in 16 bits of a sum
-                sums = np.add.reduceat(salted >> np.uint64(shift) & _LANES, first)
-                for lane in range(0, 64, 16):
-                    ones = sums >> np.uint64(lane) & np.uint64(0xFFFF)
-                    votes |= (ones * np.uint64(2) > count).astype(np.uint64) << np.uint64(shift + lane)
-            half[own] = votes & np.uint64((1 << 63) - 1)
-    return hashes, a, b
+    return hashes
+
+
+def _scrambled(h: np.ndarray) -> np.ndarray:
+    h = (h ^ (h >> np.uint32(16))) * np.uint32(0x7FEB352D)
+    h = (h ^ (h >> np.uint32(15))) * np.uint32(0x846CA68B)
+    return h ^ (h >> np.uint32(16))
+
+
+def min_hashes(lines: list[str]) -> np.ndarray:
+    """Lines x ``HASHES``: the least hash of each line's pieces, one of which
+    starts at every character. Lines must not be empty."""
+    codes = np.frombuffer(("\n" * (PIECE - 1)).join([*lines, ""]).encode("utf-32-le", "surrogatepass"), "<u4")
+    size = len(codes) - PIECE + 1
+    pieces = sum(codes[i:size + i] * turn for i, turn in enumerate(_TURNS))
+    # the last pieces of the last line reach into the end that closes it
+    pieces = _scrambled(pieces[codes[:size] != 10])
+    starts = np.cumsum([0, *map(len, lines)])
+    found = np.empty((len(lines), HASHES), np.uint32)
+    first = 0
+    while first < len(lines):  # few pieces at once stay in the processor's cache
+        last = max(first + 1, int(np.searchsorted(starts, starts[first] + _PIECES_AT_ONCE, "right")) - 1)
+        own, at = pieces[starts[first]:starts[last]], starts[first:last] - starts[first]
+        for i, salt in enumerate(_SALTS):
+            turned = own * salt
+            turned ^= turned >> np.uint32(15)
+            turned *= np.uint32(0x2C1B3C6D)
+            found[first:last, i] = np.minimum.reduceat(turned, at)
+        first = last
+    return found
+
+
+def _signatures(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Both halves of each line's signature (two bits of every MinHash, and four
+    of its length), the keys of all lines' bands, and how many each line has."""
+    sizes, known = np.array([len(line) for line in lines], "i8"), np.flatnonzero([line != "" for line in lines])
+    a, b, count = np.zeros(len(lines), np.uint64), np.zeros(len(lines), np.uint64), np.zeros(len(lines), "i8")
+    if not len(known):
+        return a, b, np.empty(0, "i4"), count
+    least = _scrambled(min_hashes([lines[i] for i in known]))
+    for i in range(HASHES):
+        (a if i < HASHES // 2 else b)[known] |= (least[:, i] & np.uint32(3)).astype(np.uint64) << np.uint64(i % (HASHES // 2) * 2)
+    length = _length_code(sizes[known]).astype(np.uint64)
+    a[known] |= length << np.uint64(60)
+    b[known] |= length >> np.uint64(4) << np.uint64(60)
+    keys, wanted = [], []
+    # a line near the limit may belong with one on its other side, so it has the keys of both
+    for rows, use in ((2, sizes[known] <= SHORT * 5 // 4), (3, sizes[known] > SHORT)):
+        for band in range(0, HASHES, rows):
+            key = np.full(len(known), rows * 1000 + band, np.uint32)
+            for i in range(band, band + rows):
+                key = _scrambled(key * np.uint32(0x9E3779B1) + least[:, i])
+            keys.append(key)
+            wanted.append(use)
+    keys, wanted = np.stack(keys, 1), np.stack(wanted, 1)
+    count[known] = wanted.sum(1)
+    return a, b, keys[wanted].view("i4"), count
+
+
+def _length_code(sizes: np.ndarray | int) -> np.ndarray:
+    return np.minimum(np.log(sizes) / np.log(_LENGTH_STEP), 255).astype("i8")
+
+
+def alike(a: np.ndarray, b: np.ndarray, other_a: np.ndarray, other_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether signatures agree in enough MinHashes and in length, as lines do
+    that are ``percent`` similar."""
+    a, b, other_a, other_b = (np.asarray(x).view(np.uint64) for x in (a, b, other_a, other_b))
+    length, other = ((x >> np.uint64(60) | y >> np.uint64(60) << np.uint64(4)).astype("i8") for x, y in ((a, b), (other_a, other_b)))
+    apart = sum(np.bitwise_count((x | x >> np.uint64(1)) & _PAIRS) for x in ((a ^ other_a) & _HASH_BITS, (b ^ other_b) & _HASH_BITS))
+    least = np.where(np.minimum(length, other) <= _length_code(SHORT), ALIKE_SHORT, ALIKE)
+    return (HASHES - apart.astype("i8") >= least) & (np.abs(length - other) <= np.log(100 / percent) / np.log(_LENGTH_STEP) + 1)
 
 
 def _lines(rows: DataFrame) -> DataFrame:
@@ -76,19 +141,21 @@ def _lines(rows: DataFrame) -> DataFrame:
             for start, end in zip(cut, [*cut[1:], len(texts)]):
                 text = "".join(texts.slice(start, end - start).to_pylist())
                 data = np.frombuffer(text.encode(), "u1")
-                hashes, a, b = _fingerprints(data)
-                found = hashes, np.array([len(_plain(line)) for line in text.split("\n")[:-1]], "i8"), a, b
+                plain = [_plain(line) for line in text.split("\n")[:-1]]
+                a, b, keys, count = _signatures(plain)
+                found = _word_sequences(data), np.array([len(line) for line in plain], "i8"), a, b
+                keys = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(count)].astype("i4")), pa.array(keys))
                 each = np.add.reduceat(data == 10, np.r_[0, np.cumsum(sizes[start:end])[:-1]], dtype=np.int64)
                 number = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
                 ids = batch.column(0).take(pa.array(np.repeat(np.arange(start, end), each)))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(number), *(pa.array(c.view("i8")) for c in found)], names=["id", "line", "hash", "n", "a", "b"])
+                yield pa.RecordBatch.from_arrays([ids, pa.array(number), *(pa.array(c.view("i8")) for c in found), keys], names=["id", "line", "hash", "n", "a", "b", "keys"])
 
-    return rows.mapInArrow(run, "id long, line long, hash long, n long, a long, b long")
+    return rows.mapInArrow(run, "id long, line long, hash long, n long, a long, b long, keys array<int>")
 
 
-def _near(keys: DataFrame) -> DataFrame:
-    """Links between lines that share a block and differ in few bits: enough
-    of them to connect all such lines of a block."""
+def _near(keys: DataFrame, percent: int) -> DataFrame:
+    """Links between lines that share a key and have like signatures: enough
+    of them to connect all such lines of a key."""
 
     def connect(hashes: np.ndarray, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int]]:
         left = np.arange(len(hashes))
@@ -96,7 +163,7 @@ def _near(keys: DataFrame) -> DataFrame:
             edge, left = left[:1], left[1:]
             while len(edge) and len(left):
                 at, edge = edge[0], edge[1:]
-                near = np.bitwise_count(a[left] ^ a[at]) + np.bitwise_count(b[left] ^ b[at]) <= NEAR_BITS
+                near = alike(a[left], b[left], a[at], b[at], percent)
                 for other in left[near]:
                     yield int(hashes[at]), int(hashes[other])
                 edge, left = np.r_[edge, left[near]], left[~near]
@@ -109,7 +176,7 @@ def _near(keys: DataFrame) -> DataFrame:
             edges = np.flatnonzero(np.diff(held[0])) + 1
             whole = held.shape[1] if batch is None else edges[-1] if len(edges) else 0
             bounds = np.r_[0, edges[edges < whole], whole]
-            links = [x for i in _worth_connecting(held[:, :whole], bounds) for x in connect(*held[1:, bounds[i]:bounds[i + 1]])]
+            links = [x for i in _worth_connecting(held[:, :whole], bounds, percent) for x in connect(*held[1:, bounds[i]:bounds[i + 1]])]
             held = held[:, whole:]
             u, v = np.array(links, "i8").reshape(-1, 2).T.copy()
             yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], names=["u", "v"])
@@ -117,7 +184,7 @@ def _near(keys: DataFrame) -> DataFrame:
     return keys.repartition("key").sortWithinPartitions("key").mapInArrow(run, "u long, v long")
 
 
-def _worth_connecting(rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _worth_connecting(rows: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
     """Blocks (of sorted rows: key, hash, and both halves) that hold a near
     pair. Large blocks are always named, as most of them do."""
     sizes = np.diff(bounds)
@@ -128,8 +195,7 @@ def _worth_connecting(rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         at = at[at + step < bounds[block[at] + 1]]
         if not len(at):
             break
-        apart = np.bitwise_count(rows[2, at] ^ rows[2, at + step]) + np.bitwise_count(rows[3, at] ^ rows[3, at + step])
-        wanted[block[at[apart <= NEAR_BITS]]] = True
+        wanted[block[at[alike(rows[2, at], rows[3, at], rows[2, at + step], rows[3, at + step], percent)]]] = True
     return np.flatnonzero(wanted)
 
 
@@ -179,11 +245,9 @@ def repeated_lines(documents: DataFrame, percent: int = 80, id_column: str = "do
     rows = documents.select(F.col(id_column).cast("long").alias("id"), text_column)
     lines = materialize(_lines(rows), "lines")
     place = F.struct(F.col("id").isNull().alias("unknown"), "id", "line")
-    distinct = lines.where("hash != 0").groupBy("hash").agg(F.min(F.struct(place.alias("place"), "n", "a", "b")).alias("m"), F.count("*").alias("rows"))
-    distinct = materialize(distinct.select("hash", "m.place", "m.n", "m.a", "m.b", "rows"), "distinct-lines")
-    bits = [F.shiftright(F.col(half), shift).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)) for half in "ab" for shift in (0, 21, 42)]
-    keys = distinct.select(F.posexplode(F.array(*bits)).alias("block", "value"), "hash", "a", "b")
-    near = components(_near(keys.select((F.col("block") * (1 << BLOCK_BITS) + F.col("value")).alias("key"), "hash", "a", "b")), "u", "v")
+    distinct = lines.where("hash != 0").groupBy("hash").agg(F.min(F.struct(place.alias("place"), "n", "a", "b", "keys")).alias("m"), F.count("*").alias("rows"))
+    distinct = materialize(distinct.select("hash", "m.place", "m.n", "m.a", "m.b", "m.keys", "rows"), "distinct-lines")
+    near = components(_near(distinct.select(F.explode(F.col("keys").cast("array<long>")).alias("key"), "hash", "a", "b"), percent), "u", "v")
     members = materialize(distinct.join(near, F.col("hash") == F.col("node")).select(F.col("hash").alias("id"), F.greatest("n", F.lit(1)).alias("n"), "component", "place", "a", "b"), "near-lines")
 
     at = members.select("id", F.col("place.id").alias("doc"), F.col("place.line").alias("line"), "a", "b")
@@ -200,8 +264,8 @@ def repeated_lines(documents: DataFrame, percent: int = 80, id_column: str = "do
         label, links = np.arange(len(ids)), []
         for i in range(len(order)):
             stop = np.searchsorted(sizes, sizes[i] * 100 // percent, "right")
-            apart = np.bitwise_count(a[i + 1:stop] ^ a[i]) + np.bitwise_count(b[i + 1:stop] ^ b[i])
-            others = np.flatnonzero((apart <= NEAR_BITS) & (label[i + 1:stop] != label[i])) + i + 1
+            others = np.flatnonzero(label[i + 1:stop] != label[i]) + i + 1
+            others = others[alike(a[others], b[others], a[i], b[i], percent)]
             for j in others.tolist():
                 if label[i] != label[j] and edit_similar(own[order[i]], own[order[j]], percent):
                     links.append((ids[order[i]], ids[order[j]]))

@@ -136,6 +136,23 @@ def test_repeated_lines(spark, docs, empty):
     assert repeated_lines(empty).count() == 0
 
 
+def test_lines_with_one_word_replaced_are_found(spark):
+    # invented words: every even document is followed by its copy with one word replaced
+    random, rows = np.random.default_rng(5), []
+    word = lambda: "".join(random.choice(list("abcdefghijklmnoprstuvw"), 5))
+    for doc in range(0, 600, 2):
+        words = [word() for _ in range((5, 10, 20)[doc // 2 % 3])]
+        rows.append((doc, " ".join(words)))
+        words[random.integers(len(words))] = word()
+        rows.append((doc + 1, " ".join(words)))
+    similar = {b: a for (a, x), (b, y) in zip(rows[::2], rows[1::2]) if edit_similar(x, y, 80)}
+    got = {r.doc_id: r.group_id for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for length in range(3):
+        own = [got[b] == a for b, a in similar.items() if a // 2 % 3 == length]
+        assert len(own) > 50 and np.mean(own) >= 0.95
+    assert all(got[a] == a for a, _ in rows[::2])
+
+
 def test_large_groups_of_lines_are_cut_by_compared_length(spark, monkeypatch):
     from quarry.llm import jaccard_join
 
