@@ -4,12 +4,15 @@ Each hash table turns the unit vectors by a cheap random rotation (sign flips
 and Hadamard transforms) and files them under the signed axis they are nearest
 to. A query looks into the cells whose axes it is nearest to over all tables,
 and what it finds there is ranked by the exact inner product of the original
-vectors. A full cell is compared in blocks, so a vector that fills one costs
+vectors. Rows whose lengths differ are split into bands of similar length, each
+with cells of its own, and a query looks into every band, so that one long
+vector does not push all others into the same cells. A full cell is compared in blocks, so a vector that fills one costs
 time but no task's memory, and nothing in a cell is left out.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +26,8 @@ TABLES = 8
 #: Cells that a query looks into, of all tables' together: 16 of 128 per table
 #: at 64 dimensions, for a recall above 0.9 even without any clusters.
 PROBED = 16 / 128
+#: The longest vector of a band is so many times as long as its shortest at most.
+BAND_RATIO = 1.25
 BLOCK_ROWS = 20_000
 BLOCK_QUERIES = 2_000
 
@@ -50,10 +55,12 @@ def rotated(x: np.ndarray, seed: int = 7) -> np.ndarray:
     return np.stack(turned, axis=1)
 
 
-def _filed(vectors: DataFrame, limit: float, probes: float | None) -> DataFrame:
+def _filed(vectors: DataFrame, limits: list[float], probes: float | None) -> DataFrame:
     """(``cell``, ``id``, ``vector``): one row per table, or per cell probed.
-    With ``limit`` (the largest norm, if norms differ) rows get one more
-    coordinate that makes all of them equally long without changing the order."""
+    With ``limits`` (the largest norm of each band, if norms differ) rows get
+    one more coordinate that makes all of a band equally long without changing
+    their order, and queries probe the cells of every band."""
+    tops = np.array(limits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,25 +68,31 @@ def _filed(vectors: DataFrame, limit: float, probes: float | None) -> DataFrame:
                 part = batch.slice(start, 1_000)
                 x = np.asarray(part.column(1).flatten(), float).reshape(part.num_rows, -1)
                 unit = x / np.linalg.norm(x, axis=1, keepdims=True)
-                if limit:
-                    rest = np.sqrt(np.clip(1 - (x ** 2).sum(1) / limit ** 2, 0, 1)) if probes is None else np.zeros(len(x))
-                    unit = np.c_[x / limit if probes is None else unit, rest]
+                band = np.zeros(len(x), "i8")
+                if limits and probes is None:
+                    band = np.searchsorted(tops, np.linalg.norm(x, axis=1)).clip(max=len(tops) - 1)
+                    scaled = x / tops[band, None]
+                    unit = np.c_[scaled, np.sqrt(np.clip(1 - (scaled ** 2).sum(1), 0, 1))]
+                elif limits:
+                    unit = np.c_[unit, np.zeros(len(x))]
                 near = rotated(unit)
                 axes = near.shape[2]
                 if probes is None:
-                    cells = near.argmax(2) + axes * np.arange(TABLES)
+                    cells = near.argmax(2) + axes * (np.arange(TABLES) + TABLES * band[:, None])
                 else:
                     flat = near.reshape(len(x), -1)
                     cells = np.argsort(-flat, axis=1)[:, :max(TABLES, int(flat.shape[1] * probes))] if probes < 1 else np.tile(np.arange(axes), (len(x), 1))
                 row = np.repeat(np.arange(len(x)), cells.shape[1])
                 raw = pa.array([v.tobytes() for v in x])
-                yield pa.RecordBatch.from_arrays([pa.array(cells.ravel().astype("i8")), part.column(0).take(pa.array(row)), raw.take(pa.array(row))], names=["cell", "id", "vector"])
+                for other in range(1 if probes is None else max(1, len(limits))):
+                    own = cells.ravel().astype("i8") + axes * TABLES * other
+                    yield pa.RecordBatch.from_arrays([pa.array(own), part.column(0).take(pa.array(row)), raw.take(pa.array(row))], names=["cell", "id", "vector"])
 
     return vectors.mapInArrow(run, "cell long, id long, vector binary")
 
 
 def _blocks(filed: DataFrame, size: int, name: str) -> DataFrame:
-    """Blocks per cell. Cells are fixed in number (tables times signed axes)."""
+    """Blocks per cell. Cells are few (bands times tables times signed axes)."""
     return filed.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
 
 
@@ -130,12 +143,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
     size = size["size"] if size else 0
     rows, asked = rows.where(F.size("v") == size), asked.where(F.size("v") == size)
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
-    low, high = rows.agg(F.min(norm), F.max(norm)).first()
-    limit = high if high and high - low > 1e-3 * high else 0.0
-    filed = materialize(_filed(rows, limit, None), "vector-cells")
-    first = materialize(_ranked(filed, _filed(asked, limit, PROBED), k), "nearest")
+    norm = F.greatest(norm, F.lit(1e-150))  # squares of tiny components vanish
+    band = F.floor(F.log(norm) / math.log(BAND_RATIO) + 0.5)
+    bands = rows.groupBy(band.alias("band")).agg(F.min(norm).alias("low"), F.max(norm).alias("high")).collect()
+    limits = sorted(b["high"] for b in bands)
+    if not limits or limits[-1] - min(b["low"] for b in bands) <= 1e-3 * limits[-1]:
+        limits = []
+    filed = materialize(_filed(rows, limits, None), "vector-cells")
+    first = materialize(_ranked(filed, _filed(asked, limits, PROBED), k), "nearest")
     short = asked.join(first.where(F.size("best") >= k), F.col("id") == F.col("query_id"), "left_anti")
-    every = _ranked(filed.where(F.col("cell") < F.lit(2 << max(0, size - 1 + bool(limit)).bit_length())), _filed(short, limit, 1.0), k)
+    axes = 2 << max(0, size - 1 + bool(limits)).bit_length()
+    every = _ranked(filed.where(F.col("cell") % (axes * TABLES) < axes), _filed(short, limits, 1.0), k)
     both = first.where(F.size("best") >= k).unionByName(every)
     ranked = both.select("query_id", F.posexplode("best").alias("rank", "hit"))
     return ranked.select("query_id", (F.col("rank") + 1).alias("rank"), F.col("hit.vec_id").alias("vec_id"), (-F.col("hit.s")).alias("score"))

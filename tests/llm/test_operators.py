@@ -242,6 +242,22 @@ def test_vector_search_recall_and_odd_vectors(spark, sf001):
     assert nearest(few.limit(0), few.limit(0)).count() == 0
 
 
+def test_vector_search_recall_with_unequal_lengths(spark):
+    random = np.random.default_rng(2)
+    x = random.normal(size=(6_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[1::2] *= random.uniform(0.7, 1.3, (3_000, 1))
+    x[0] *= 10
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = nearest(vectors, vectors.where("vec_id % 60 = 1")).toPandas()
+    recall = []
+    for query, own in got.groupby("query_id"):
+        score = x @ x[query]
+        score[query] = -np.inf
+        recall.append(len(set(np.argsort(-score)[:20]) & set(own.vec_id)) / 20)
+    assert len(recall) == 100 and np.mean(recall) >= 0.9
+
+
 def test_urls(spark):
     rules = {"org/": "allow", "shop.org/sale/": "block"}
     urls = ["http://A.Shop.org/sale/1?x", "https://shop.org/about#t", "http://other.net", None, "no url", "http://notorg/a", "http://shop.org"]
