@@ -1,9 +1,11 @@
 """Conversations rebuilt from messages that quote each other.
 
 A message is cut into passages of one quote level (the number of leading
-``>``). A passage that a message quotes directly leads to the latest earlier
-message that wrote it, which is what the message replies to. Following the
-replies gives each conversation, in order and without the quotes.
+``>``). A quote leads to an earlier message that wrote it, as a whole or as one
+of several paragraphs or lines, which is what the message replies to. Quotes
+within the quote tell apart messages that wrote the same words, and lead to an
+earlier part of the thread if the direct quote is of no known message.
+Following the replies gives each conversation, in order and without the quotes.
 """
 
 from __future__ import annotations
@@ -36,28 +38,64 @@ def passages(text: Column) -> Column:
     return F.aggregate(F.split(F.coalesce(text, F.lit("")), "\r?\n"), F.array().cast(kind), add)
 
 
+def _words(text: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
+
+
+def _units(passage: Column, context: Column) -> Column:
+    """What can be quoted of a passage: all of it, a paragraph or a line, each
+    also together with the ``context`` that its writer quoted. An array of
+    (``kind``, ``hash``, ``weight``, ``share`` of the passage)."""
+    hashed = lambda text: F.xxhash64(text, F.length(text))
+
+    def parts(kind: int, texts: Column) -> Column:
+        own = F.array_distinct(F.filter(F.transform(texts, _words), lambda t: t != ""))
+        total = F.aggregate(own, F.lit(0), lambda n, t: n + F.length(t))
+        units = F.transform(own, lambda t: F.struct(F.lit(kind).alias("kind"), hashed(t).alias("hash"), F.length(t).alias("weight"), (F.length(t) / total).alias("share")))
+        return units if kind == 0 else F.when(F.size(texts) > 1, units).otherwise(F.slice(units, 1, 0))
+
+    units = F.concat(parts(0, F.array(passage)), parts(1, F.split(passage, r"\n[ \t]*\n")), parts(2, F.split(passage, "\n")))
+    within = F.transform(units, lambda u: F.struct(F.lit(3).alias("kind"), F.xxhash64(u["hash"], hashed(context)).alias("hash"), u["weight"].alias("weight"), F.lit(0.0).alias("share")))
+    return F.when(context != "", F.concat(units, within)).otherwise(units)
+
+
+def _parents(cut: DataFrame, id_column: str, order_column: str) -> DataFrame:
+    """(``id``, ``parent``) of every message with a quote that leads anywhere."""
+    known = F.transform("_passages", lambda p: F.struct(p["level"].alias("level"), p["text"].alias("text"), F.lit("").alias("context")))
+    each = cut.select(F.col(id_column).alias("id"), F.col(order_column).alias("sent"), F.posexplode(known).alias("at", "passage")).where("passage.level < 2")
+    each = each.select("id", "sent", "at", "passage.level", F.explode(_units(F.col("passage.text"), F.col("passage.context"))).alias("unit"))
+    each = materialize(each.select("id", "sent", "at", "level", "unit.*"), "quotable")
+    quotes, written = each.where("level > 0"), each.where("level = 0")
+    # only what someone quotes is put in order of time
+    of_text = Window.partitionBy("hash").orderBy("sent", F.desc("level"), "id").rowsBetween(Window.unboundedPreceding, -1)
+    origin = F.last(F.when(F.col("level") == 0, F.struct("sent", "id")), ignorenulls=True).over(of_text)
+    found = each.join(quotes.select("hash").distinct(), "hash", "left_semi").withColumn("origin", origin).where("level > 0 AND origin.id != id AND origin.sent < sent")
+    # the latest writer of any part is a candidate; all that it has in common with the quotes counts
+    candidates = found.select("id", "level", "origin").distinct()
+    written = written.select(F.col("id").alias("writer"), "hash").distinct()
+    common = candidates.withColumn("writer", F.col("origin.id")).join(quotes.drop("sent").distinct(), ["id", "level"]).join(written, ["writer", "hash"])
+    shares = [F.sum(F.when(F.col("kind") == kind, F.col("share")).otherwise(0.0)) for kind in range(3)]
+    common = common.groupBy("id", "level", "origin", "at").agg(F.sum("weight").alias("weight"), F.greatest(*shares).alias("share"))
+    # a greeting in common does not make a message the source of a long quote
+    common = common.where(F.col("share") >= 0.5 - 1e-9).groupBy("id", "level", "origin").agg(F.max("at").alias("at"), F.sum("weight").alias("weight"))
+    return common.groupBy("id").agg(F.max_by("origin.id", F.struct(-F.col("level"), "at", "weight", "origin")).alias("parent"))
+
+
 def link_replies(messages: DataFrame, id_column: str = "message_id", order_column: str = "sent", text_column: str = "text") -> DataFrame:
     """``messages`` with their text free of quotes and ``parent_id`` (the
     message replied to; null for an opener), ``conversation_id`` (its opener)
     and ``depth`` (replies from the opener), which orders each conversation
     together with the time.
 
-    Passages match by a hash of their words in lower case. Where several
-    earlier messages wrote the passage, the latest is meant; the last quote
-    that leads anywhere decides. Quotes of unknown text are dropped without a
-    link. Null text counts as empty and links with nothing; a message that
+    Texts match by a hash of their words in lower case. The last direct quote
+    that leads anywhere decides, and of the earlier messages that wrote half of
+    it or more, the one that has most in common with all quotes, then the
+    latest. If no direct quote leads anywhere, the nearest level that does is
+    used. Quotes of unknown text are dropped without a link. Null text counts as empty and links with nothing; a message that
     repeats an id is linked as that id; other columns are passed on.
     """
     cut = materialize(messages.withColumn("_passages", passages(F.col(text_column))), "passages")
-    each = cut.select(F.col(id_column).alias("id"), F.col(order_column).alias("sent"), F.posexplode("_passages").alias("at", "passage"))
-    words = F.trim(F.regexp_replace(F.lower("passage.text"), r"\s+", " "))
-    each = each.where((words != "") & (F.col("passage.level") < 2)).select("id", "sent", "at", F.col("passage.level").alias("level"), F.xxhash64(words, F.length(words)).alias("hash"))
-    quoted = each.where("level = 1").select("hash").distinct()
-    # only passages that someone quotes are put in order of time
-    of_text = Window.partitionBy("hash").orderBy("sent", F.desc("level"), "id").rowsBetween(Window.unboundedPreceding, -1)
-    origin = F.last(F.when(F.col("level") == 0, F.struct("sent", "id")), ignorenulls=True).over(of_text)
-    links = each.join(quoted, "hash", "left_semi").withColumn("origin", origin).where("level = 1 AND origin.id != id AND origin.sent < sent")
-    parents = links.groupBy("id").agg(F.max_by("origin.id", F.struct("at", "hash")).alias("parent"))
+    parents = _parents(cut, id_column, order_column)
     nodes = cut.select(F.col(id_column).alias("id")).where("id IS NOT NULL").distinct()
     tree = nodes.join(parents, "id", "left").select("id", F.coalesce("parent", "id").alias("up"), F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("depth"))
     tree = first = materialize(tree, "replies")

@@ -278,6 +278,19 @@ def test_quotes_lead_to_the_message_replied_to(spark):
     assert link_replies(messages.limit(0)).count() == 0
 
 
+def _parents(spark, rows):
+    messages = spark.createDataFrame(rows, "message_id string, sent long, text string")
+    return {r.message_id: r.parent_id for r in link_replies(messages).collect()}
+
+
+def test_quotes_of_a_part_lead_to_its_message(spark):
+    # made-up messages: replies to one paragraph, to some lines and between lines, and a long unknown quote with a known greeting
+    rows = [("a", 1, "Hello all,\nthe hall is booked.\nBring chairs.\n\nWho brings\nthe cake?"), ("b", 2, "Hello all,\nI am new here."),
+            ("c", 3, "> Who brings the cake?\nI do."), ("d", 4, "> Hello all,\n> the hall is booked.\nGreat."),
+            ("e", 5, "> the hall is booked.\nWhen?\n> Bring chairs.\nHow many?"), ("f", 6, "> Hello all,\n> this was never sent to anyone here.\nOh.")]
+    assert _parents(spark, rows) == {"a": None, "b": None, "c": "a", "d": "a", "e": "a", "f": None}
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     columns, before = docs.columns, docs.count()
