@@ -42,6 +42,11 @@ def _words(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _units(passage: Column, context: Column) -> Column:
     """What can be quoted of a passage: all of it, a paragraph or a line, each
     also together with the ``context`` that its writer quoted. An array of
@@ -50,19 +55,23 @@ def _units(passage: Column, context: Column) -> Column:
 
     def parts(kind: int, texts: Column) -> Column:
         own = F.array_distinct(F.filter(F.transform(texts, _words), lambda t: t != ""))
-        total = F.aggregate(own, F.lit(0), lambda n, t: n + F.length(t))
-        units = F.transform(own, lambda t: F.struct(F.lit(kind).alias("kind"), hashed(t).alias("hash"), F.length(t).alias("weight"), (F.length(t) / total).alias("share")))
+        unit = lambda t, total: F.struct(F.lit(kind).alias("kind"), hashed(t).alias("hash"), F.length(t).alias("weight"), (F.length(t) / total).alias("share"))
+        length = lambda texts: F.aggregate(texts, F.lit(0), lambda n, t: n + F.length(t))
+        units = _once(own, lambda texts: _once(length(texts), lambda total: F.transform(texts, lambda t: unit(t, total))))
         return units if kind == 0 else F.when(F.size(texts) > 1, units).otherwise(F.slice(units, 1, 0))
 
     units = F.concat(parts(0, F.array(passage)), parts(1, F.split(passage, r"\n[ \t]*\n")), parts(2, F.split(passage, "\n")))
-    within = F.transform(units, lambda u: F.struct(F.lit(3).alias("kind"), F.xxhash64(u["hash"], hashed(context)).alias("hash"), u["weight"].alias("weight"), F.lit(0.0).alias("share")))
-    return F.when(context != "", F.concat(units, within)).otherwise(units)
+    within = lambda u, inner: F.struct(F.lit(3).alias("kind"), F.xxhash64(u["hash"], inner).alias("hash"), u["weight"].alias("weight"), F.lit(0.0).alias("share"))
+    both = lambda own, inner: F.when(inner.isNull(), own).otherwise(F.concat(own, F.transform(own, lambda u: within(u, inner))))
+    inner = _once(context, lambda text: F.when(text != "", hashed(text)))
+    return _once(units, lambda own: _once(inner, lambda i: both(own, i)))
 
 
 def _parents(cut: DataFrame, id_column: str, order_column: str) -> DataFrame:
     """(``id``, ``parent``) of every message with a quote that leads anywhere."""
-    known = F.transform("_passages", lambda p: F.struct(p["level"].alias("level"), p["text"].alias("text"), F.lit("").alias("context")))
-    each = cut.select(F.col(id_column).alias("id"), F.col(order_column).alias("sent"), F.posexplode(known).alias("at", "passage")).where("passage.level < 2")
+    inner = lambda p: F.transform(F.filter("_passages", lambda q: q["level"] == p["level"] + 1), lambda q: q["text"])
+    known = F.transform("_passages", lambda p: F.struct(p["level"].alias("level"), p["text"].alias("text"), _words(F.array_join(inner(p), "\n")).alias("context")))
+    each = cut.select(F.col(id_column).alias("id"), F.col(order_column).alias("sent"), F.posexplode(known).alias("at", "passage"))
     each = each.select("id", "sent", "at", "passage.level", F.explode(_units(F.col("passage.text"), F.col("passage.context"))).alias("unit"))
     each = materialize(each.select("id", "sent", "at", "level", "unit.*"), "quotable")
     quotes, written = each.where("level > 0"), each.where("level = 0")

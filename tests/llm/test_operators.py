@@ -291,6 +291,13 @@ def test_quotes_of_a_part_lead_to_its_message(spark):
     assert _parents(spark, rows) == {"a": None, "b": None, "c": "a", "d": "a", "e": "a", "f": None}
 
 
+def test_nested_quotes_tell_the_thread(spark):
+    # made-up messages: two threads with the same short answer, and replies to a blank and to an unknown message
+    rows = [("a", 1, "Is the mill open?"), ("b", 2, "Is the shop open?"), ("c", 3, "> Is the mill open?\nThanks"), ("d", 4, "> Is the shop open?\nThanks"),
+            ("e", 5, "> > Is the mill open?\n> Thanks\nWelcome."), ("f", 6, "> > Is the shop open?\n> \nAnyone?"), ("g", 7, "> > Is the mill open?\n> never sent\nYes.")]
+    assert _parents(spark, rows) == {"a": None, "b": None, "c": "a", "d": "b", "e": "c", "f": "b", "g": "a"}
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     columns, before = docs.columns, docs.count()
