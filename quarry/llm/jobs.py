@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from quarry.llm.bpe import load_vocabulary
 from quarry.llm.compression_quality import fit_quality, quality_score
 from quarry.llm.exact_copies import copy_groups
+from quarry.llm.filter_audit import filter_orders, later_copies, measure_texts
 from quarry.llm.jaccard_join import similar_documents
 from quarry.llm.line_dedup import repeated_lines
 from quarry.llm.packing import pack
+from quarry.llm.repeated_spans import without_repeats
 from quarry.llm.source_mix import mix
 from quarry.llm.token_files import read_token_files, write_token_files
 from quarry.llm.url_templates import judge_urls
@@ -85,3 +87,22 @@ URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "b
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block for every page, by rule or by its path template."""
     return judge_urls(read_table(spark, root, "pages"), URL_RULES)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of
+    applying them: too short (A), too repetitive (B), too many capitals (C),
+    symbols (D), and copies of an earlier document (E)."""
+    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(F.coalesce(F.max("quality") == 1, F.lit(False)).alias("good"), F.coalesce(F.max("toxic") == 1, F.lit(False)).alias("toxic"))
+    measured = measure_texts(read_table(spark, root, "documents"), "doc_id", "source")
+    fails = {"A": F.col("n_words") < 50, "B": 100 * F.col("n_distinct") < 65 * F.col("n_words"), "C": 100 * F.col("n_capitals") > 5 * F.col("n_points"), "D": F.col("n_symbols") > 0}
+    rows = measured.select("doc_id", "text_hash", F.coalesce("source", F.lit("")).alias("part"), *[c.alias(x) for x, c in fails.items()])
+    rows = rows.join(labels, "doc_id", "left").fillna(False, ["good", "toxic"])
+    counted = later_copies(rows, "doc_id", "text_hash", "part", *fails, "good", "toxic")
+    return filter_orders(counted, "part", {x: F.col(x) for x in fails} | {"E": F.col("copied")}, F.col("n"), F.col("good"), F.col("toxic"))
+
+
+def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without passages of 20 words or more that occur earlier."""
+    rest = without_repeats(read_table(spark, root, "documents"), span=20)
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
