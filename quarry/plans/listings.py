@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import profile
-from quarry.operators.linear import (gram_sums, indicator_columns, ordered_positions, permutation_importance,
-                                     predict, solve)
+from quarry.operators.linear import (fold_sums, gram_sums, indicator_columns, ordered_positions,
+                                     permutation_importance, predict, solve, valid_r2)
+from quarry.sources.reports import save_figures
 from quarry.sources.tables import materialize, read_table
 
 NUMERIC = ["size", "bedrooms", "bathrooms", "price"]
@@ -528,20 +529,25 @@ def fit_price_model(train: DataFrame, names: list[str]):
     return solve(g["G"], g["b"])
 
 
-def model_features(rep: DataFrame, learn: DataFrame) -> DataFrame:
-    """Engineered features with lookups learned from ``learn``, written to
-    the checkpoint folder: models reuse them many times, and cutting the
-    lineage keeps their plans small."""
-    return materialize(engineer(rep, learn=learn), "listing-features")
+def model_features(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Engineered features of the listings to fit on and of those held out.
+
+    Everything that is learned comes from the listings to fit on, the medians
+    per building too, and a price that was itself filled in is not fitted on:
+    what held-out flats cost changes nothing in a model. The features are
+    written to the checkpoint folder, since models read them many times."""
+    rep = materialize(repaired(listings).where(F.col("size").isNotNull() & F.col("price").isNotNull()), "repaired-listings")
+    train, held = holdout_split(rep)
+    train = train.where(~F.coalesce("price_replaced", F.lit(False)))
+    medians = train.groupBy("building").agg(F.median("size").alias("median_size_in_building"), F.median("price").alias("median_price_in_building"))
+    both = train.unionByName(held).drop("median_size_in_building", "median_price_in_building").join(medians, "building", "left")
+    return holdout_split(materialize(engineer(both, learn=train), "listing-features"))
 
 
 def price_valuation(listings: DataFrame) -> tuple[DataFrame, dict]:
     """Repair, split, learn encodings and scalers on training rows, fit OLS,
     and give each held-out listing a verdict against the training RMSE."""
-    rep = repaired(listings).where(F.col("size").isNotNull() & F.col("price").isNotNull())
-    train_rep, test_rep = holdout_split(rep)
-    feats = model_features(rep, train_rep)
-    train_f, test_f = holdout_split(feats)
+    train_f, test_f = model_features(listings)
     names, (Xtr, Xte) = standardised_design(train_f, [train_f, test_f], MODEL_FEATURES, ["neighbourhood"])
     beta = fit_price_model(Xtr, names)
     pred = predict(beta, names)
@@ -550,19 +556,32 @@ def price_valuation(listings: DataFrame) -> tuple[DataFrame, dict]:
     scored = Xte.select("listing_id", F.col("price").alias("actual_price"), pred.alias("predicted_price"))
     v = price_verdict(scored, "predicted_price", "actual_price", std).select(
         "listing_id", "actual_price", "predicted_price", "std", "verdict")
-    return v, {"train_rmse": std, "train_r2": train_m["r2"]}
+    v = materialize(v, "listing-verdicts")
+    held_m = regression_metrics(v, "actual_price", "predicted_price").first()
+    return v, {"train_rmse": std, "train_r2": train_m["r2"], "cross_validated_r2": cross_validated_r2(Xtr, names),
+               "holdout_rmse": held_m["rmse"], "holdout_r2": held_m["r2"],
+               **{f"listings {r['verdict']}": r["n"] for r in verdict_counts(v).collect()}}
+
+
+def cross_validated_r2(design: DataFrame, names: list[str], folds: int = 5, seed: int = 11) -> float:
+    """Mean validation R^2 of least squares over shuffled folds. The fit for a
+    fold needs the other folds' product sums only."""
+    rows = design.withColumn("fold", F.pmod(F.xxhash64("listing_id", F.lit(seed)), F.lit(folds)))
+    return float(np.mean([valid_r2(own, solve(rest["G"], rest["b"])) for rest, own in fold_sums(rows, names, "price")]))
 
 
 def listing_price_valuation(spark: SparkSession, root: str) -> DataFrame:
-    return price_valuation(_listings(spark, root))[0]
+    """A verdict for every held-out listing; scores of the model and listings
+    per verdict are saved as a report."""
+    verdicts, figures = price_valuation(_listings(spark, root))
+    save_figures(spark, "listing-price-valuation", figures)
+    return verdicts
 
 
 def held_out_importance(listings: DataFrame, repeats: int = 5, seed: int = 7) -> DataFrame:
     """Permutation importance of the linear price model (the valuation's
     training-only features, encoders and scaler) on the held-out fifth."""
-    rep = repaired(listings).where(F.col("size").isNotNull() & F.col("price").isNotNull())
-    train_rep, _ = holdout_split(rep)
-    train_f, test_f = holdout_split(model_features(rep, train_rep))
+    train_f, test_f = model_features(listings)
     names, (Xtr, Xte) = standardised_design(train_f, [train_f, test_f], MODEL_FEATURES, ["neighbourhood"])
     beta = fit_price_model(Xtr, names)
     # the held-out design is scanned once per feature and repeat

@@ -17,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.boosting import class_probabilities, fit_one_vs_rest
 from quarry.operators.classification import (metric_report, confusion_matrix, roc_auc_table,
                                              fit_feature_classifier, fit_mlp_classifier)
-from quarry.sources.tables import read_table
+from quarry.sources.reports import save_figures, save_report
+from quarry.sources.tables import materialize, read_table
 
 MODES = 6
 STEPS = 128
@@ -264,6 +266,22 @@ def sensor_mlp_classifier(spark: SparkSession, root: str) -> DataFrame:
     return fit_mlp_classifier(train, test, "features", "mode", hidden=[128, 128])
 
 
+def sensor_boosted_classifier_ovr(spark: SparkSession, root: str) -> DataFrame:
+    """One boosted-tree model per mode against the rest, each stopped by its
+    loss on a fifth of the training windows. The loss of every round and the
+    rounds kept are saved as reports."""
+    f = materialize(_labelled_features(spark, root), "window-features")
+    train, test = f.where(F.col("split") == "train"), f.where(F.col("split") == "test")
+    valid = F.pmod(F.xxhash64("sample_id", F.lit(3)), F.lit(5)) == 0
+    models = fit_one_vs_rest(train.where(~valid), train.where(valid), FEATURES, "Mode", MODES,
+                             patience=5, max_rounds=200, depth=5, step=0.1, first_rounds=60, least_gain=0.01)
+    losses = [(k, *round_) for k, m in models.items() for round_ in m.losses]
+    save_report(spark.createDataFrame(losses, "mode int, round int, fit_loss double, valid_loss double").coalesce(1), "sensor-boosting-losses")
+    save_figures(spark, "sensor-boosting-rounds", {f"mode {k}": m.rounds for k, m in models.items()})
+    test = test.select("sample_id", F.col("Mode").alias("mode"), *FEATURES)
+    return class_probabilities(test, models, FEATURES, MODES, ["sample_id", "mode"])
+
+
 # ------------------------------------------------------ reference SQL (DuckDB)
 
 _CHECKS_SQL = """
