@@ -9,6 +9,8 @@ the probability vector with a per-account window over at most K classes.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -18,8 +20,11 @@ from pyspark.sql import functions as F
 
 from quarry.functions import scalar as S
 from quarry.plans.bookings import (activity_profile, class_weights, clean_signups, median_lookup,
-                                   popularity_ranking, training_accounts)
-from quarry.sources.tables import csv_sink, read_table
+                                   popularity_ranking, population_join, training_accounts)
+from quarry.sources.reports import save_figures
+from quarry.sources.tables import csv_sink, materialize, read_table, shared_folder
+
+log = logging.getLogger(__name__)
 
 LABEL = "country_destination"
 STACK_COLUMNS = ["gender", "signup_flow", "first_browser", "first_affiliate_tracked", "first_device_type",
@@ -41,13 +46,13 @@ def _as_text(df: DataFrame, columns: list[str], prefix: str) -> DataFrame:
     return df.select("*", *[F.col(c).cast("string").alias(f"{prefix}{c}") for c in columns])
 
 
-def stacked_feature(signups: DataFrame) -> DataFrame:
+def stacked_feature(signups: DataFrame, learn: F.Column | None = None) -> DataFrame:
     """Class-balanced multinomial logistic regression on ten raw signup
     columns (categories, NULL and unseen values allowed), fitted on
-    training accounts and applied to every account."""
+    training accounts (those with ``learn``) and applied to every account."""
     s = _as_text(signups.withColumn("gender", S.lower_text("gender"))
                  .withColumn("language", S.recode_language("language")), STACK_COLUMNS, "c_")
-    train = class_weights(training_accounts(s))
+    train = class_weights(training_accounts(s).where(F.lit(True) if learn is None else learn))
     idx, ohe, vecs = _categorical_stages(STACK_COLUMNS, "c_")
     lab = StringIndexer(inputCol=LABEL, outputCol="label", stringOrderType="alphabetAsc")
     lr = LogisticRegression(featuresCol="x", labelCol="label", weightCol="weight", family="multinomial",
@@ -59,21 +64,54 @@ def stacked_feature(signups: DataFrame) -> DataFrame:
     return scored.select("id", F.element_at(names, F.col("prediction").cast("int") + 1).alias("weighted_feature"))
 
 
-def user_features(signups: DataFrame, sessions: DataFrame) -> DataFrame:
-    """One wide row per account: cleaned signup fields, calendar parts,
-    session statistics and action-type counts (NULL without sessions),
-    median-age lookups learned from training accounts, and the stacked
-    destination feature."""
+def crossed_stacked_feature(signups: DataFrame, learn: F.Column) -> DataFrame:
+    """The stacked feature as seen by accounts it was not fitted on: two models
+    learn from half of the accounts each and judge those of the other half, so
+    the feature says as much about fitted accounts as about new ones."""
+    half = F.pmod(F.xxhash64("id", F.lit(29)), F.lit(2))
+    parts = [stacked_feature(signups, learn & (half != i)).where(half == i) for i in (0, 1)]
+    return parts[0].unionByName(parts[1])
+
+
+def destination_lookups(known: DataFrame, destinations: DataFrame, buckets: DataFrame) -> DataFrame:
+    """What accounts in ``known`` with the same browser, language or affiliate
+    chose: the median distance and language distance of their destinations."""
+    joined = population_join(known, destinations, buckets)
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in LOOKUP_COLUMNS])).alias("s")
+    return joined.select("distance_km", "language_levenshtein_distance", values).where("s.value IS NOT NULL").groupBy("s.column", "s.value").agg(
+        F.median("distance_km").alias("distance"), F.median("language_levenshtein_distance").alias("language_distance"))
+
+
+def age_mates(buckets: DataFrame) -> DataFrame:
+    """How many people of an age group and gender live in each destination; as
+    many columns as there are destinations."""
+    known = buckets.select(F.col("age_bucket").alias("age_group"), "gender", "country_destination", "population_in_thousands")
+    wide = known.groupBy("age_group", "gender").pivot("country_destination").agg(F.sum("population_in_thousands"))
+    return wide.select("age_group", "gender", *[F.col(f"`{c}`").alias(f"age_mates_{c}") for c in wide.columns[2:]])
+
+
+def user_features(signups: DataFrame, sessions: DataFrame, destinations: DataFrame, buckets: DataFrame, learn: F.Column | None = None) -> DataFrame:
+    """One wide row per account: cleaned signup fields, calendar parts, session
+    statistics and action-type counts (NULL without sessions), people of the
+    same age and gender in each destination, median ages and destination
+    distances per category, and the stacked destination feature.
+
+    What is learned comes from accounts with a known destination only, and of
+    these from those for which ``learn`` holds."""
+    learn = F.lit(True) if learn is None else learn
     clean = clean_signups(signups)
     cal = clean.select("id", *S.calendar_parts("date_account_created", "account_created"),
                        *S.calendar_parts("first_active", "first_active"),
                        S.device_group("first_device_type").alias("global_device"))
-    lookups = median_lookup(training_accounts(clean), LOOKUP_COLUMNS, "age")
-    out = clean.join(cal, "id", "left").join(activity_profile(signups, sessions), "id", "left")
+    known = training_accounts(clean).where(learn)
+    lookups = median_lookup(known, LOOKUP_COLUMNS, "age").join(destination_lookups(known, destinations, buckets), ["column", "value"], "left")
+    lookups = materialize(lookups, "booking-lookups")
+    out = clean.join(cal, "id", "left").join(activity_profile(signups, sessions), "id", "left").join(age_mates(buckets), ["age_group", "gender"], "left")
     for c in LOOKUP_COLUMNS:
-        lk = lookups.where(F.col("column") == c).select(F.col("value").alias(c), F.col("median_age").alias(f"{c}_median_age"))
+        lk = lookups.where(F.col("column") == c).select(F.col("value").alias(c), F.col("median_age").alias(f"{c}_median_age"),
+                                                        F.col("distance").alias(f"{c}_distance"), F.col("language_distance").alias(f"{c}_language_distance"))
         out = out.join(lk, c, "left")  # one row per value of c
-    return out.join(stacked_feature(signups), "id", "left")
+    return out.join(crossed_stacked_feature(signups, learn), "id", "left")
 
 
 def holdout_flag(key: str = "id", seed: int = 11) -> F.Column:
@@ -122,10 +160,11 @@ def mean_ndcg(ranked: DataFrame, truth: DataFrame) -> float | None:
     return gains.agg(F.avg(F.coalesce(1.0 / F.log2(F.col("rank") + 1.0), F.lit(0.0)))).first()[0]
 
 
-def destination_ranking(signups: DataFrame, sessions: DataFrame) -> tuple[DataFrame, dict]:
+def destination_ranking(signups: DataFrame, sessions: DataFrame, destinations: DataFrame, buckets: DataFrame) -> tuple[DataFrame, dict]:
     """Five ranked destinations per scoring account, with NDCG@5 of the model
-    and of the popularity ranking on training and hold-out accounts."""
-    feats = user_features(signups, sessions)
+    and of the popularity ranking on training and hold-out accounts. Nothing is
+    learned from the destinations of hold-out accounts."""
+    feats = materialize(user_features(signups, sessions, destinations, buckets, ~holdout_flag()), "booking-features")
     model, classes, f = ranking_model(feats)
     scoring = f.where(F.col(LABEL).isNull())
     known = f.where(F.col(LABEL).isNotNull())
@@ -142,9 +181,9 @@ def destination_ranking(signups: DataFrame, sessions: DataFrame) -> tuple[DataFr
 
 
 def write_predictions(ranked: DataFrame, path: str) -> str:
-    """UTF-8 CSV with header id,country, five lines per account in rank
-    order (one sorted file)."""
-    return csv_sink(ranked.orderBy("id", "rank").select("id", "country").coalesce(1), path)
+    """UTF-8 CSV with header id,country: five lines per account in rank order,
+    accounts in order over as many files as the size asks for."""
+    return csv_sink(ranked.repartitionByRange("id").sortWithinPartitions("id", "rank").select("id", "country"), path)
 
 
 # --------------------------------------------------------------------- jobs
@@ -153,10 +192,19 @@ def booking_stacked_feature(spark: SparkSession, root: str) -> DataFrame:
     return stacked_feature(read_table(spark, root, "signups"))
 
 
+def _tables(spark: SparkSession, root: str) -> list[DataFrame]:
+    return [read_table(spark, root, name) for name in ("signups", "web_sessions", "destinations", "age_gender_bkts")]
+
+
 def booking_user_features(spark: SparkSession, root: str) -> DataFrame:
-    return user_features(read_table(spark, root, "signups"), read_table(spark, root, "web_sessions"))
+    return user_features(*_tables(spark, root))
 
 
 def booking_destination_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return destination_ranking(read_table(spark, root, "signups"),
-                               read_table(spark, root, "web_sessions"))[0]
+    """The five most likely destinations of every account without one. They are
+    also written as CSV, and the scores of the ranking as a report."""
+    ranked, figures = destination_ranking(*_tables(spark, root))
+    ranked = materialize(ranked, "booking-ranking")
+    save_figures(spark, "booking-destination-ranking", figures)
+    log.info("predictions: %s", write_predictions(ranked, shared_folder(spark, "booking-predictions")))
+    return ranked

@@ -37,11 +37,25 @@ def test_user_features_one_row_per_account(spark, root):
     users = spark.read.parquet(f"{root}/web_sessions.parquet").select(F.col("user_id").alias("id")).distinct()
     without = uf.join(users, "id", "left_anti")
     assert without.where(F.col("sessions").isNotNull()).count() == 0
+    # people of the account's age and gender, and what others with its language chose
+    buckets = spark.read.parquet(f"{root}/age_gender_bkts.parquet").where("country_destination = 'FR'")
+    mates = uf.join(buckets.select(F.col("age_bucket").alias("age_group"), "gender", "population_in_thousands"), ["age_group", "gender"])
+    assert mates.count() > 0 and mates.where("age_mates_FR != population_in_thousands").count() == 0
+    chosen = uf.where("language = 'en'").join(spark.read.parquet(f"{root}/destinations.parquet"), "country_destination")
+    assert uf.where("language = 'en'").select("language_distance").distinct().count() == 1
+    assert uf.where("language = 'en'").first().language_distance == chosen.agg(F.median("distance_km")).first()[0]
+
+
+def test_destinations_of_the_hold_out_change_no_feature(spark, root):
+    signups, *others = M._tables(spark, root)
+    other = F.when(M.holdout_flag() & F.col("country_destination").isNotNull(), F.lit("NDF")).otherwise(F.col("country_destination"))
+    rows = [M.user_features(df, *others, ~M.holdout_flag()).drop("country_destination") for df in (signups, signups.withColumn("country_destination", other))]
+    assert rows[0].exceptAll(rows[1]).count() == 0
 
 
 def test_ranking_has_five_distinct_destinations_and_beats_popularity(spark, root):
     s = spark.read.parquet(f"{root}/signups.parquet")
-    ranked, report = M.destination_ranking(s, spark.read.parquet(f"{root}/web_sessions.parquet"))
+    ranked, report = M.destination_ranking(*M._tables(spark, root))
     per = ranked.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("country").alias("d"),
                                    F.collect_set("rank").alias("ranks")).collect()
     scoring = s.where(F.col("country_destination").isNull()).count()
