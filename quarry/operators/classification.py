@@ -148,16 +148,23 @@ def fit_feature_classifier(train: DataFrame, test: DataFrame, features: list[str
     return _scored(model, test, label)
 
 
-def fit_mlp_classifier(train: DataFrame, test: DataFrame, features: str, label: str,
-                       hidden: list[int], seed: int = 7, max_iter: int = 200) -> DataFrame:
-    """Dense network with sigmoid hidden layers and a softmax output,
-    trained by L-BFGS over the distributed training rows."""
+def fit_mlp_classifier(train: DataFrame, valid: DataFrame, test: DataFrame, features: str, label: str,
+                       hidden: list[int], seed: int = 7, max_iters: tuple[int, ...] = (50, 200)) -> tuple[DataFrame, list[tuple[int, float]]]:
+    """Dense network with sigmoid hidden layers and a softmax output, trained
+    by L-BFGS over the distributed training rows. Of the iteration limits the
+    one with the smallest log loss on ``valid`` scores ``test``; the losses
+    come with it."""
     width = len(train.select(features).first()[0])
     classes = int(train.agg(F.max(label)).first()[0]) + 1
-    mlp = MultilayerPerceptronClassifier(featuresCol="x", labelCol=label, layers=[width, *hidden, classes],
-                                         seed=seed, maxIter=max_iter, blockSize=128)
     def prep(d: DataFrame) -> DataFrame:
         return d.withColumn("x", array_to_vector(features)).withColumn(label, F.col(label).cast("double"))
 
-    model = mlp.fit(prep(train))
-    return _scored(model, prep(test), label)
+    loss = MulticlassClassificationEvaluator(labelCol=label, metricName="logLoss", probabilityCol="probability")
+    tried = []
+    for max_iter in max_iters:
+        mlp = MultilayerPerceptronClassifier(featuresCol="x", labelCol=label, layers=[width, *hidden, classes],
+                                             seed=seed, maxIter=max_iter, blockSize=128)
+        model = mlp.fit(prep(train))
+        tried.append((loss.evaluate(model.transform(prep(valid))), max_iter, model))
+    best = min(tried, key=lambda t: t[:2])
+    return _scored(best[2], prep(test), label), [(max_iter, value) for value, max_iter, _ in tried]

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.boosting import class_probabilities, fit_one_vs_rest
-from quarry.operators.classification import (metric_report, confusion_matrix, roc_auc_table,
+from quarry.operators.classification import (metric_report, micro_auc, confusion_matrix, roc_auc_table,
                                              fit_feature_classifier, fit_mlp_classifier)
+from quarry.operators.linear import ordered_positions
 from quarry.sources.reports import save_figures, save_report
 from quarry.sources.tables import materialize, read_table
 
@@ -251,19 +252,28 @@ def sensor_logistic_baseline(spark: SparkSession, root: str) -> DataFrame:
 
 def sensor_mode_classification(spark: SparkSession, root: str) -> DataFrame:
     """The mode classifier: logistic regression on window features with its
-    penalty chosen by three-fold cross-validation on training windows."""
-    f = _labelled_features(spark, root)
+    penalty chosen by three-fold cross-validation on training windows. Precision,
+    recall and F1 per mode are saved as a report."""
+    f = materialize(_labelled_features(spark, root), "window-features")
     train, test = f.where(F.col("split") == "train"), f.where(F.col("split") == "test")
-    return fit_feature_classifier(train, test, FEATURES, "Mode", reg=[0.001, 0.01, 0.1, 1.0])
+    scored = materialize(fit_feature_classifier(train, test, FEATURES, "Mode", reg=[0.001, 0.01, 0.1, 1.0]), "scored-windows")
+    save_report(metric_report(scored, MODES), "sensor-mode-classification")
+    return scored
 
 
 def sensor_mlp_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Dense network 1152-128-128-6 on flattened windows (NaN read as 0)."""
+    """Dense network 1152-128-128-6 on flattened windows (NaN read as 0). The
+    last fifth of the training windows says how long to train; its losses and
+    the micro-averaged AUC on test windows are saved as reports."""
     flat = flat_windows(_windows(spark, root)).where(
         F.col("mode").isNotNull() & F.col("features").isNotNull())
-    flat = flat.withColumn("features", F.transform("features", lambda v: F.nanvl(v, F.lit(0.0))))
-    train, test = flat.where(F.col("split") == "train"), flat.where(F.col("split") == "test")
-    return fit_mlp_classifier(train, test, "features", "mode", hidden=[128, 128])
+    flat = materialize(flat.withColumn("features", F.transform("features", lambda v: F.nanvl(v, F.lit(0.0)))), "flat-windows")
+    train, test = ordered_positions(flat.where(F.col("split") == "train"), "sample_id"), flat.where(F.col("split") == "test")
+    first_held = train.count() * 4 // 5
+    scored, losses = fit_mlp_classifier(train.where(F.col("pos") < first_held), train.where(F.col("pos") >= first_held), test, "features", "mode", hidden=[128, 128])
+    scored = materialize(scored, "scored-windows")
+    save_figures(spark, "sensor-mlp-classifier", {"test micro AUC": micro_auc(scored, MODES), **{f"validation log loss, {n} iterations": v for n, v in losses}})
+    return scored
 
 
 def sensor_boosted_classifier_ovr(spark: SparkSession, root: str) -> DataFrame:

@@ -65,3 +65,5 @@ def test_classifiers_separate_modes(spark, job):
     scored = job(spark, root)
     auc, rep = _quality(scored)
     assert auc >= 0.9, auc
+    if job is not S.sensor_mlp_classifier:  # raw readings say less than window features
+        assert min(auc, rep["macro avg"].precision, rep["macro avg"].recall) >= 0.92
