@@ -1,7 +1,8 @@
-"""Exact similarity join of documents on the Jaccard index of word shingles.
+"""Similarity join of documents on the Jaccard index of word shingles.
 
-Documents that reach the threshold share at least one of their rarest
-shingles, so those rare shingles connect the documents into groups. A group
+Documents with a MinHash band in common are connected into groups; two that
+reach the threshold have one but for a chance of one in a billion, and two that
+merely share a passage hardly ever do, so groups stay small. A group
 is compared in tiles of bounded size, and large groups in tiles of like set
 size only. Within a tile a hashed bitmap per document bounds the overlap of
 two sets from above, and pairs that may still reach the threshold are counted
@@ -16,7 +17,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,69 +27,57 @@ from quarry.sources.tables import materialize
 
 #: Shingles (8 bytes each) in a tile; a longer document is still one row.
 TILE_SHINGLES = 500_000
-#: The most frequent shingles are known to every task, to be used last. Only
-#: speed depends on the list, never the result.
-FREQUENT = 200_000
-_COUNTED_AT_ONCE = 2_000_000
-
-
-def _frequent_shingles(texts: DataFrame, width: int) -> Broadcast:
-    """Hashes and counts of the shingles that most distinct texts share, as
-    counted over all texts (a stretch of a task's texts leaves out those that
-    occur in it only once or twice)."""
-
-    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
-        distinct = {(len(s), int(s.sum())): s for s in sets}.values()
-        shingles, n = np.unique(np.concatenate([*distinct, np.empty(0, np.uint64)]), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(shingles[n > 2].view("i8")), pa.array(n[n > 2])], names=["shingle", "n"])
-
+#: MinHashes in a band, and the chance that a pair at the threshold shares none.
+BAND, MISSED = 5, 1e-9
+#: A key that many documents have is dealt to so many tasks.
+SPLITS = 64
+_AT_ONCE = 1 << 16
+_NO_ID = 1 << 62
+
+
+def band_keys(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Sets (not empty) x keys, one for each band of their MinHashes."""
+    bands = math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** BAND)) if percent < 100 else 1
+    salts = np.random.default_rng(17).integers(1, 1 << 31, (bands, BAND), np.uint32) * np.uint32(2) + np.uint32(1)
+    keys = np.tile(np.arange(bands, dtype=np.uint64), (len(sets), 1))
+    starts = np.cumsum([0, *map(len, sets)])
+    first = 0
+    while first < len(sets):  # few shingles at once stay in the processor's cache
+        last = max(first + 1, int(np.searchsorted(starts, starts[first] + _AT_ONCE, "right")) - 1)
+        own, at = (np.concatenate(sets[first:last]) >> np.uint64(32)).astype(np.uint32), starts[first:last] - starts[first]
+        for band, salt in np.ndindex(salts.shape):
+            turned = own * salts[band, salt]
+            turned ^= turned >> np.uint32(15)
+            turned *= np.uint32(0x2C1B3C6D)
+            keys[first:last, band] = mixed(keys[first:last, band] + np.minimum.reduceat(turned, at))
+        first = last
+    return keys
+
+
+def _features(rows: DataFrame, width: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, held = [], 0
         for batch in batches:
-            for s in shingle_sets(batch.column(0), width):
-                sets.append(s)
-                held += len(s)
-                if held >= _COUNTED_AT_ONCE:
-                    yield counted(sets)
-                    sets, held = [], 0
-        yield counted(sets)
-
-    counts = texts.mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
-    shingles, n = (np.asarray(top.column(c).combine_chunks()) for c in range(2))
-    order = np.argsort(shingles.view("u8"))
-    return texts.sparkSession.sparkContext.broadcast((shingles.view("u8")[order], n[order]))
-
-
-def _rarest(own: np.ndarray, frequent: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
-    """The first ``n`` shingles in one order for all documents: those outside
-    the frequent ones by hash, then the frequent ones by count."""
-    if not len(frequent):
-        return own[:n]
-    at = np.searchsorted(frequent, own).clip(max=len(frequent) - 1)
-    known = frequent[at] == own
-    rare = own[~known][:n]
-    if len(rare) == n:
-        return rare
-    rest = np.lexsort((own[known], counts[at[known]]))
-    return np.r_[rare, own[known][rest][:n - len(rare)]]
-
-
-def _features(rows: DataFrame, width: int, percent: int, frequent: Broadcast) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, prints, keys = [], [], []
-            for own in shingle_sets(batch.column(1), width):
-                n = len(own)
-                sizes.append(n)
-                prints.append((int(own.sum()), int(np.bitwise_xor.reduce(mixed(own)))))
-                keys.append(_rarest(own, *frequent.value, n - -(-percent * n // 100) + 1 if n else 0).view("i8"))
+            sets = list(shingle_sets(batch.column(2), width))
+            sizes = np.array([len(own) for own in sets], np.int64)
+            prints = [(int(own.sum()), int(np.bitwise_xor.reduce(mixed(own)))) for own in sets]
             a, b = np.array(prints, np.uint64).reshape(-1, 2).T.copy().view("i8")
-            lengths = np.r_[0, np.cumsum([len(k) for k in keys])].astype("i4")
-            flat = np.concatenate(keys) if keys else np.empty(0, "i8")
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(a), pa.array(b), pa.ListArray.from_arrays(pa.array(lengths), pa.array(flat))], names=["id", "n", "print_a", "print_b", "keys"])
+            keys = band_keys([own for own in sets if len(own)], percent)
+            lengths = np.r_[0, np.cumsum(np.where(sizes > 0, keys.shape[1], 0))].astype("i4")
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes), pa.array(a), pa.array(b), pa.ListArray.from_arrays(pa.array(lengths), pa.array(keys.view("i8").ravel()))], names=["doc", "id", "n", "print_a", "print_b", "keys"])
+
+    return rows.mapInArrow(run, "doc long, id long, n long, print_a long, print_b long, keys array<long>")
+
 
-    return rows.mapInArrow(run, "id long, n long, print_a long, print_b long, keys array<long>")
+def _connected(keyed: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect all rows (``id``) of a key. A key's
+    rows are split, each part is connected to its first row, and these to the
+    first of all."""
+    split = F.pmod(F.xxhash64("id"), F.lit(SPLITS))
+    part = Window.partitionBy("key", "split")
+    within = keyed.withColumn("split", split).select("id", F.min("id").over(part).alias("a")).where("id != a")
+    heads = keyed.groupBy("key", split.alias("split")).agg(F.min("id").alias("id"))
+    across = heads.select("id", F.min("id").over(Window.partitionBy("key")).alias("a")).where("id != a")
+    return within.unionByName(across).select("a", F.col("id").alias("b"))
 
 
 def tile_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -167,24 +155,25 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, i
     have a Jaccard index of at least ``percent`` / 100. A text with fewer words
     is one shingle; null and blank texts have none and link with nothing.
     Equal sets always link. Rows that repeat an id count as one document. A
-    row without an id takes its group's component, else null. An empty table
-    gives no rows; other columns are not read.
+    row without an id is a document of its own, and takes its group's component
+    if another has an id, else null. An empty table gives no rows; other
+    columns are not read.
     """
-    rows = documents.select(F.col(id_column).cast("long").alias("id"), text_column)
-    features = materialize(_features(rows, width, percent, _frequent_shingles(rows.select(text_column), width)), "shingles")
+    doc = F.col(f"`{id_column}`").cast("long")
+    text = F.col(f"`{text_column}`")
+    # without an id the text names the row, by a number above all ids
+    key = F.coalesce(doc, F.lit(_NO_ID) + F.xxhash64(text).bitwiseAND(F.lit(_NO_ID - 1)))
+    rows = documents.select(doc.alias("doc"), key.alias("id"), text.alias("text"))
+    features = materialize(_features(rows, width, percent), "shingles")
     prints = ["n", "print_a", "print_b"]
     copies = features.where("n > 0").groupBy(prints).agg(F.min("id").alias("first"), F.count("*").alias("rows"))
     copies = materialize(copies.where("rows > 1").drop("rows"), "equal-sets")
     # every text by its first id; the sets that repeat are few, so rows mostly stay as they are
     placed = materialize(features.where("n > 0").join(copies, prints, "left").withColumn("first", F.coalesce("first", "id")), "firsts")
-    keyed = placed.where("id = first").select("id", "n", F.explode("keys").alias("key"))
-    # sizes between those of two sets that may link are as close, so neighbours connect them
-    by_size = Window.partitionBy("key").orderBy("n", "id")
-    smaller = keyed.select("id", "n", F.lag("id").over(by_size).alias("a"), F.lag("n").over(by_size).alias("a_n"))
-    near = components(smaller.where(F.col("a_n") * 100 >= F.col("n") * percent), "a", "id")
+    near = components(_connected(placed.where("id = first").select("id", F.explode("keys").alias("key"))))
     members = placed.where("id = first").select("id", "n").distinct().join(near, F.col("id") == F.col("node")).drop("node")
     members = materialize(members, "near")
-    possible = mark_possible(rows, key_bitmap(members, "id"), [F.col("id")], "_near").where("_near").select("id", text_column)
+    possible = mark_possible(rows, key_bitmap(members, "id"), [F.col("id")], "_near").where("_near").select("id", "text")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,7 +188,8 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, i
     tiled = _tiles(members, percent).join(possible.mapInArrow(sets, "id long, shingles binary"), "id")
     links = tiled.groupBy("tile").applyInArrow(compare, "a long, b long")
     found = materialize(components(links), "components")
-    linked = placed.join(found, F.col("first") == F.col("node"), "left").select("id", "n", F.coalesce("component", "first").alias("component_id"))
-    result = linked.unionByName(features.where("n = 0").select("id", "n", F.col("id").alias("component_id")))
+    linked = placed.join(found, F.col("first") == F.col("node"), "left").select("doc", "n", F.coalesce("component", "first").alias("component_id"))
+    result = linked.unionByName(features.where("n = 0").select("doc", "n", F.col("id").alias("component_id")))
     kind = documents.schema[id_column].dataType
-    return result.select(F.col("id").cast(kind).alias(id_column), F.col("n").alias("n_shingles"), F.col("component_id").cast(kind).alias("component_id"))
+    component = F.when(F.col("component_id") < _NO_ID, F.col("component_id"))
+    return result.select(F.col("doc").cast(kind).alias(id_column), F.col("n").alias("n_shingles"), component.cast(kind).alias("component_id"))

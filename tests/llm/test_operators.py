@@ -106,6 +106,14 @@ def test_similar_documents_of_odd_rows(docs, empty):
     assert similar_documents(empty).count() == 0
 
 
+def test_rows_without_an_id_link_with_like_ones(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    # made up for the test: near but not equal texts, two of them without an id
+    rows = [(7, text), (None, text + " end"), (None, "start " + text), (None, "other " * 9), (8, "far " + text[::-1])]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 7), (0, 7), (7, 7), (8, 8)]
+
+
 def test_large_groups_are_compared_in_tiles(spark, monkeypatch):
     from quarry.llm import jaccard_join
 
