@@ -83,7 +83,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_i
     text = F.col(text_column)
     spare = F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(0))
     piece = F.substring(text, F.pmod(order, spare + 1).cast("int") + 1, F.lit(SAMPLE_CHARS))
-    sample = documents.join(picked[0].unionByName(picked[1]), id_column).select("label", piece.alias("piece"), order.alias("order")).toPandas()
+    sample = documents.select(id_column, text_column).join(picked[0].unionByName(picked[1]), id_column).select("label", piece.alias("piece"), order.alias("order")).toPandas()
     sample = sample.dropna(subset="piece").sort_values(["order", "piece"])
     texts = {c: [t.encode() for t in sample.piece[sample.label == c]] for c in (0, 1)}
     if min(len(t) for t in texts.values()) < 3:

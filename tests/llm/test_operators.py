@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -314,3 +315,13 @@ def test_pipeline_stages_keep_the_columns(spark, odd):
         assert docs.columns == columns and 0 < (after := docs.count()) <= before, name
         before = after
     assert corpus_pipeline.run(spark, odd).count() > 0
+
+
+def test_pipeline_stages_take_any_column_name(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").limit(150)
+    # made up for the test: names with a dot or used inside the stages, and one id for two texts
+    docs = docs.withColumns({"label": F.lit("x"), "site.name": F.lit("y"), "n": F.lit(1)}).withColumn("doc_id", F.when(F.col("doc_id") % 50 != 0, F.col("doc_id")))
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, odd)
+        assert docs.columns == columns and docs.count() > 0
