@@ -7,7 +7,7 @@ and packed into sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.bpe import load_vocabulary
@@ -31,18 +31,25 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return drop_copies(docs)
 
 
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group that shares
-    80% of its five-word shingles. Documents without an id stay."""
-    extra = similar_documents(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group that shares 80% of its five-word shingles.
+    Rows are told apart by id and text together, so an id that stands for
+    several texts, or none at all, costs no text of its own."""
+    row = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2)
+    extra = similar_documents(docs.select(row.alias("doc_id"), "text")).where("component_id < doc_id").select(F.col("doc_id").alias("_row")).distinct()
+    return docs.join(extra, row == F.col("_row"), "left_anti").select(*_columns(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them (0 to 3 times)."""
+    """Documents as often as the mix of sources takes them (0 to 3 times). Rows
+    that repeat an id are taken as often as the one taken most."""
     copies = mix(docs).groupBy(F.col("id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies"))
     taken = docs.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    return taken.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*_columns(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
