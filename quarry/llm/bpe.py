@@ -24,6 +24,8 @@ _CUT = re.compile(r" (?=\S)")
 #: A space before white space (as Unicode has it) or the end: no place to cut.
 _WIDE_SPACE = r" (?:[\s\x{b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|$)"
 _SLICE_BYTES = 4 << 20
+#: New words that are encoded as one text.
+_JOINED = 64
 
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -44,7 +46,10 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.special_ids = {t.content: np.uint32(i).tobytes() for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        longest_first = "|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True)))
+        self.special = re.compile(f"({longest_first or '(?!)'})")
+        self.uneven = "|".join(filter(None, [_WIDE_SPACE, longest_first]))
         ids = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(ids.values()) + 1, np.int64)
         for token, i in ids.items():  # in byte-level BPE a character stands for a byte
@@ -52,8 +57,8 @@ class WordEncoder:
         self.remembered = remembered
         self.words: dict[str, bytes] = {}
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
         """Ids of words that follow a space. New ones are encoded joined, as
@@ -63,15 +68,11 @@ class WordEncoder:
         new = [w for w, ids in zip(words, known) if ids is None]
         if not new:
             return known
-        learned: dict[str, bytes] = {}
-        for start in range(0, len(new), 256):
-            part = new[start:start + 256]
-            ids = self._encode(" " + " ".join(part))
-            ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(w.encode()) + 1 for w in part])) + 1
-            raw, begin = ids.tobytes(), 0
-            for word, end in zip(part, (4 * ends).tolist()):
-                learned[word] = raw[begin:end]
-                begin = end
+        ids = np.concatenate(self._encode([" " + " ".join(new[i:i + _JOINED]) for i in range(0, len(new), _JOINED)]))
+        sizes = np.asarray(pc.binary_length(pa.array(new)), np.int64) + 1
+        ends = (4 * np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(sizes)) + 4).tolist()
+        raw = ids.tobytes()
+        learned = dict(zip(new, [raw[start:end] for start, end in zip([0, *ends], ends)]))
         if len(self.words) + len(learned) > self.remembered:
             self.words = {}
         self.words.update(learned)
@@ -85,7 +86,7 @@ class WordEncoder:
         words = coded.dictionary.to_pylist()
         order = np.asarray(coded.indices).copy()
         first = bounds[:-1] - bounds[0]
-        openers = [self._encode(words[i]).tobytes() for i in order[first]]  # no space before them
+        openers = [ids.tobytes() for ids in self._encode([words[i] for i in order[first]])]  # no space before them
         order[first] = len(words) + np.arange(len(first))
         ids = [*self._ids_of(words), *openers]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
@@ -94,9 +95,16 @@ class WordEncoder:
         return flat, np.add.reduceat(sizes[order], first)
 
     def _any(self, text: str) -> np.ndarray:
-        """Ids of one text of any kind, by the same cuts."""
-        opener, *rest = _CUT.split(text)
-        return np.frombuffer(self._encode(opener).tobytes() + b"".join(self._ids_of(rest)), "<u4")
+        """Ids of one text of any kind, by the same cuts. Special tokens are
+        cut out first, as nothing is joined across them."""
+        found = []
+        for part in self.special.split(text):
+            if part in self.special_ids:
+                found.append(self.special_ids[part])
+            else:
+                opener, *rest = _CUT.split(part)
+                found += [self._encode([opener])[0].tobytes(), *self._ids_of(rest)]
+        return np.frombuffer(b"".join(found), "<u4")
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn, without an end id; null counts as
@@ -105,7 +113,7 @@ class WordEncoder:
         at = np.cumsum(np.asarray(pc.binary_length(texts), np.int64)) // _SLICE_BYTES
         for start, end in zip(starts := np.flatnonzero(np.diff(at, prepend=-1)), [*starts[1:], len(texts)]):
             part = texts.slice(start, end - start)
-            odd = np.asarray(pc.match_substring_regex(part, _WIDE_SPACE))
+            odd = np.asarray(pc.match_substring_regex(part, self.uneven))
             plain = part.filter(pa.array(~odd))
             ids, sizes = self._plain(plain) if len(plain) else (None, [])
             each = iter(np.split(ids, np.cumsum(sizes)[:-1])) if len(plain) else iter(())

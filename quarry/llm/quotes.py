@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from quarry.sources.tables import materialize
 
+#: The columns that linking adds.
+ADDED = ("parent_id", "conversation_id", "depth")
 _MARKS = r"^([ \t]*>)+[ \t]?"
 
 
@@ -67,11 +69,12 @@ def _units(passage: Column, context: Column) -> Column:
     return _once(units, lambda own: _once(inner, lambda i: both(own, i)))
 
 
-def _parents(cut: DataFrame, id_column: str, order_column: str) -> DataFrame:
-    """(``id``, ``parent``) of every message with a quote that leads anywhere."""
-    inner = lambda p: F.transform(F.filter("_passages", lambda q: q["level"] == p["level"] + 1), lambda q: q["text"])
-    known = F.transform("_passages", lambda p: F.struct(p["level"].alias("level"), p["text"].alias("text"), _words(F.array_join(inner(p), "\n")).alias("context")))
-    each = cut.select(F.col(id_column).alias("id"), F.col(order_column).alias("sent"), F.posexplode(known).alias("at", "passage"))
+def _parents(cut: DataFrame) -> DataFrame:
+    """(``id``, ``parent``) of every message with a quote that leads anywhere.
+    A parent's first row is earlier than its reply's, so no links close a circle."""
+    inner = lambda p: F.transform(F.filter("passages", lambda q: q["level"] == p["level"] + 1), lambda q: q["text"])
+    known = F.transform("passages", lambda p: F.struct(p["level"].alias("level"), p["text"].alias("text"), _words(F.array_join(inner(p), "\n")).alias("context")))
+    each = cut.select("id", "sent", F.posexplode(known).alias("at", "passage"))
     each = each.select("id", "sent", "at", "passage.level", F.explode(_units(F.col("passage.text"), F.col("passage.context"))).alias("unit"))
     each = materialize(each.select("id", "sent", "at", "level", "unit.*"), "quotable")
     quotes, written = each.where("level > 0"), each.where("level = 0")
@@ -80,7 +83,11 @@ def _parents(cut: DataFrame, id_column: str, order_column: str) -> DataFrame:
     origin = F.last(F.when(F.col("level") == 0, F.struct("sent", "id")), ignorenulls=True).over(of_text)
     found = each.join(quotes.select("hash").distinct(), "hash", "left_semi").withColumn("origin", origin).where("level > 0 AND origin.id != id AND origin.sent < sent")
     # the latest writer of any part is a candidate; all that it has in common with the quotes counts
-    candidates = found.select("id", "level", "origin").distinct()
+    repeated = cut.groupBy("id").agg(F.min("sent").alias("first"), F.count("*").alias("rows")).where("rows > 1").select("id", "first")
+    for message, sent, first in (("id", "sent", "own_first"), ("origin.id", "origin.sent", "origin_first")):
+        known = repeated.select(F.col("id").alias("again"), F.col("first").alias(first))
+        found = found.join(known, F.col(message) == F.col("again"), "left").withColumn(first, F.coalesce(first, sent)).drop("again")
+    candidates = found.where("origin_first < own_first").select("id", "level", "origin").distinct()
     written = written.select(F.col("id").alias("writer"), "hash").distinct()
     common = candidates.withColumn("writer", F.col("origin.id")).join(quotes.drop("sent").distinct(), ["id", "level"]).join(written, ["writer", "hash"])
     shares = [F.sum(F.when(F.col("kind") == kind, F.col("share")).otherwise(0.0)) for kind in range(3)]
@@ -100,12 +107,19 @@ def link_replies(messages: DataFrame, id_column: str = "message_id", order_colum
     that leads anywhere decides, and of the earlier messages that wrote half of
     it or more, the one that has most in common with all quotes, then the
     latest. If no direct quote leads anywhere, the nearest level that does is
-    used. Quotes of unknown text are dropped without a link. Null text counts as empty and links with nothing; a message that
-    repeats an id is linked as that id; other columns are passed on.
+    used. Quotes of unknown text are dropped without a link. Null text counts
+    as empty and links with nothing. Rows that repeat an id are one message,
+    as old as the first of them. A row without an id or a time links with
+    nothing. An empty table gives no rows. Other columns are passed on, but
+    for those named like an added one, which it replaces.
     """
-    cut = materialize(messages.withColumn("_passages", passages(F.col(text_column))), "passages")
-    parents = _parents(cut, id_column, order_column)
-    nodes = cut.select(F.col(id_column).alias("id")).where("id IS NOT NULL").distinct()
+    others = [c for c in messages.columns if c.lower() not in ADDED]
+    column = lambda name: F.col(f"`{name}`")
+    passed = F.struct(*[column(c) for c in others if c != text_column])
+    cut = messages.select(passed.alias("passed"), column(id_column).alias("id"), column(order_column).alias("sent"), passages(column(text_column)).alias("passages"))
+    cut = materialize(cut, "passages")
+    parents = _parents(cut)
+    nodes = cut.select("id").where("id IS NOT NULL").distinct()
     tree = nodes.join(parents, "id", "left").select("id", F.coalesce("parent", "id").alias("up"), F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("depth"))
     tree = first = materialize(tree, "replies")
     while True:  # each round doubles the distance, so long threads take few
@@ -116,6 +130,6 @@ def link_replies(messages: DataFrame, id_column: str = "message_id", order_colum
         if not moved:
             break
     placed = tree.join(first.select("id", F.when(F.col("up") != F.col("id"), F.col("up")).alias("parent_id")), "id")
-    own = F.array_join(F.transform(F.filter("_passages", lambda p: p["level"] == 0), lambda p: F.trim(p["text"])), "\n")
-    return (cut.withColumn(text_column, own).drop("_passages").join(placed.withColumnRenamed("id", "_id"), F.col(id_column) == F.col("_id"), "left")
-            .withColumnRenamed("up", "conversation_id").drop("_id"))
+    own = F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: F.trim(p["text"])), "\n")
+    rows = cut.join(placed.withColumnRenamed("up", "conversation_id"), "id", "left")
+    return rows.select(*[(own if c == text_column else F.col("passed").getField(c)).alias(c) for c in others], *ADDED)

@@ -9,13 +9,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quarry.llm import jobs
-from quarry.llm.bpe import load_vocabulary
+from quarry.llm.bpe import WordEncoder, load_vocabulary
 from quarry.llm.components import components
 from quarry.llm.exact_copies import copy_groups, drop_copies
 from quarry.llm.jaccard_join import similar_documents
@@ -198,6 +199,14 @@ def test_mix_comes_near_its_targets(spark, odd, docs, empty):
     assert mix(docs).count() == len(ROWS) and mix(empty).count() == 0
 
 
+def test_special_tokens_and_wide_spaces_encode_as_in_whole_texts(tokenizer):
+    end = "<|endoftext|>"
+    texts = [f"a {end} b", f"a  {end}", end, f"{end}{end} x{end}y  ", "", None, " <|endoftext|", f"x\n{end}\n\n y\u00a0é", "two  spaces", LONG + f" {end}"]
+    encoder = WordEncoder(tokenizer.to_str(), remembered=3)
+    for text, ids in zip(texts, encoder.encode(pa.array(texts))):
+        assert [*ids.tolist(), 0] == _ids(tokenizer, text).tolist()
+
+
 def test_packing_keeps_every_id_once(spark, docs, empty, tokenizer):
     pieces = pack(docs.where("doc_id > 1"), load_vocabulary(spark)).toPandas()
     for doc, own in pieces.sort_values("start").groupby("doc_id"):
@@ -300,6 +309,17 @@ def test_quotes_of_a_part_lead_to_its_message(spark):
     assert _parents(spark, rows) == {"a": None, "b": None, "c": "a", "d": "a", "e": "a", "f": None}
 
 
+def test_quotes_in_a_circle_and_columns_named_like_results(spark):
+    # made-up messages: "a" was sent twice, the second time in answer to its own reply
+    rows = [("a", 1, "Is the mill open?", 7, "x"), ("b", 2, "> Is the mill open?\nYes.", 8, "y"), ("a", 3, "> Yes.\nThanks", 9, None), (None, 4, "> Thanks\nBye", None, "z"), ("c", None, "> Thanks", 1, "z")]
+    messages = spark.createDataFrame(rows, "`message.id` string, sent long, text string, depth int, _id string")
+    got = link_replies(messages, "message.id")
+    assert got.columns == ["message.id", "sent", "text", "_id", "parent_id", "conversation_id", "depth"]
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[1] or 9) == [
+        ("a", 1, "Is the mill open?", "x", None, "a", 0), ("b", 2, "Yes.", "y", "a", "a", 1), ("a", 3, "Thanks", None, None, "a", 0),
+        (None, 4, "Bye", "z", None, None, None), ("c", None, "", "z", None, "c", 0)]
+
+
 def test_nested_quotes_tell_the_thread(spark):
     # made-up messages: two threads with the same short answer, and replies to a blank and to an unknown message
     rows = [("a", 1, "Is the mill open?"), ("b", 2, "Is the shop open?"), ("c", 3, "> Is the mill open?\nThanks"), ("d", 4, "> Is the shop open?\nThanks"),
