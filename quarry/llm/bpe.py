@@ -83,7 +83,7 @@ class WordEncoder:
         pieces = pc.split_pattern(texts, " ")
         bounds = np.asarray(pieces.offsets)
         coded = pieces.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         order = np.asarray(coded.indices).copy()
         first = bounds[:-1] - bounds[0]
         openers = [ids.tobytes() for ids in self._encode([words[i] for i in order[first]])]  # no space before them
