@@ -3,25 +3,24 @@
 Scored rows carry ``mode`` (true class), ``predicted`` and
 ``probabilities`` (array of class probabilities in class order). Metrics
 first reduce to the class-by-class count table (at most k^2 rows), so the
-scored data is read once with partial aggregation. ROC-AUC uses Spark's
-sort-based binary metrics without binning, which is exact and distributed:
-scores are range-partitioned and only per-partition totals reach the
-driver.
+scored data is read once with partial aggregation. ROC-AUC is exact: one sort
+in ranges ranks the scores of all classes and pairs of classes.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.ranks import pairwise_auc
+from quarry.sources.tables import materialize
+
 
 def argmax_class(probabilities) -> F.Column:
     """Class of the highest probability, the lower class on ties."""
@@ -76,39 +75,25 @@ def metric_report(scored: DataFrame, k: int) -> DataFrame:
     return per.select("label", "precision", "recall", "f1", "support").unionByName(summary)
 
 
-def binary_auc(df: DataFrame, label: str, score: str) -> float | None:
-    """Exact ROC-AUC (ties count half) of ``score`` for the 0/1 ``label``;
-    NULL when one side is empty."""
-    both = df.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("q")).first()
-    if not both["p"] or not both["q"]:
-        return None
-    ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label,
-                                       metricName="areaUnderROC", numBins=0)
-    return ev.evaluate(df.select(F.col(label).cast("double").alias(label),
-                                 F.col(score).cast("double").alias(score)))
-
-
 def ovo_macro_auc(scored: DataFrame, k: int) -> float | None:
-    """Hand and Till one-vs-one macro AUC over class pairs both present."""
-    present = {r[0] for r in scored.select("mode").distinct().collect()}  # at most k values
-    pairs = []
-    for j, m in combinations(sorted(present), 2):
-        sub = scored.where(F.col("mode").isin(j, m))
-        a = binary_auc(sub.select((F.col("mode") == j).cast("int").alias("y"),
-                                  F.col("probabilities")[j].alias("s")), "y", "s")
-        b = binary_auc(sub.select((F.col("mode") == m).cast("int").alias("y"),
-                                  F.col("probabilities")[m].alias("s")), "y", "s")
-        pairs.append((a + b) / 2)
-    return sum(pairs) / len(pairs) if pairs else None
+    """Hand and Till one-vs-one macro AUC over class pairs both present. Each
+    pair is judged by the scores of both its classes."""
+    cells = scored.select("mode", F.posexplode("probabilities").alias("c", "s"))
+    pairs = pairwise_auc(cells, "c", "s", "mode", k)
+    of_pair = F.when(F.col("c") == F.col("b"), F.col("auc")).when(F.col("c") == F.col("a"), 1 - F.col("auc"))
+    return pairs.agg(F.avg(of_pair)).first()[0]
 
 
 def micro_auc(scored: DataFrame, k: int) -> float | None:
     """AUC over all window-class cells, positive where the class is true."""
     cells = scored.select("mode", F.posexplode("probabilities").alias("c", "s"))
-    return binary_auc(cells.select((F.col("c") == F.col("mode")).cast("int").alias("y"), "s"), "y", "s")
+    cells = cells.select(F.lit(0).alias("all"), (F.col("c") == F.col("mode")).cast("int").alias("y"), "s")
+    found = pairwise_auc(cells, "all", "s", "y", 2).first()
+    return found and found["auc"]
 
 
 def roc_auc_table(scored: DataFrame, k: int) -> DataFrame:
+    scored = materialize(scored, "scored")
     n = scored.count()
     rows = [("ovo_macro", n, ovo_macro_auc(scored, k)), ("micro", n, micro_auc(scored, k))]
     return scored.sparkSession.createDataFrame(rows, "kind string, windows bigint, auc double")

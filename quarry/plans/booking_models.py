@@ -118,17 +118,24 @@ def holdout_flag(key: str = "id", seed: int = 11) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(HOLDOUT_BUCKETS)) == 0
 
 
-def ranking_model(features: DataFrame):
-    """Fit the destination classifier on training accounts outside the
-    hold-out; returns the model, the class labels and the feature frame."""
+def ranking_columns(features: DataFrame) -> tuple[list[str], list[str]]:
+    """The categories and the numbers that the destination classifier reads."""
     cats = ["gender", "signup_method", "language", "affiliate_channel", "affiliate_provider",
             "first_affiliate_tracked", "signup_app", "first_device_type", "first_browser", "age_group",
-            "global_device", "weighted_feature"]
+            "global_device", "weighted_feature", "signup_flow"]
     nums = [c for c, t in features.dtypes
             if t in ("int", "bigint", "double", "float") and c not in ("signup_flow", "timestamp_first_active")
             and not c.startswith("c_")]
-    f = _as_text(features, cats + ["signup_flow"], "k_")
-    idx, ohe, vecs = _categorical_stages(cats + ["signup_flow"], "k_")
+    return cats, nums
+
+
+def ranking_model(features: DataFrame, use: set[str] | None = None):
+    """Fit the destination classifier on training accounts outside the
+    hold-out; returns the model, the class labels and the feature frame. With
+    ``use`` it reads only these features."""
+    cats, nums = ([c for c in columns if use is None or c in use] for columns in ranking_columns(features))
+    f = _as_text(features, cats, "k_")
+    idx, ohe, vecs = _categorical_stages(cats, "k_")
     filled = [f"{c}__f" for c in nums]
     imp = Imputer(inputCols=nums, outputCols=filled, strategy="median")
     asm = VectorAssembler(inputCols=vecs + filled, outputCol="x", handleInvalid="keep")
@@ -136,7 +143,8 @@ def ranking_model(features: DataFrame):
     lr = LogisticRegression(featuresCol="x", labelCol="label", family="multinomial", regParam=0.01,
                             elasticNetParam=0.0, maxIter=100, standardization=True)
     train = f.where(F.col(LABEL).isNotNull() & ~holdout_flag())
-    model = Pipeline(stages=[*idx, ohe, imp, asm, lab, lr]).fit(train)
+    encoders = [*idx, *([ohe] if cats else []), *([imp] if nums else [])]
+    model = Pipeline(stages=[*encoders, asm, lab, lr]).fit(train)
     return model, model.stages[-2].labels, f
 
 
@@ -192,18 +200,18 @@ def booking_stacked_feature(spark: SparkSession, root: str) -> DataFrame:
     return stacked_feature(read_table(spark, root, "signups"))
 
 
-def _tables(spark: SparkSession, root: str) -> list[DataFrame]:
+def booking_tables(spark: SparkSession, root: str) -> list[DataFrame]:
     return [read_table(spark, root, name) for name in ("signups", "web_sessions", "destinations", "age_gender_bkts")]
 
 
 def booking_user_features(spark: SparkSession, root: str) -> DataFrame:
-    return user_features(*_tables(spark, root))
+    return user_features(*booking_tables(spark, root))
 
 
 def booking_destination_ranking(spark: SparkSession, root: str) -> DataFrame:
     """The five most likely destinations of every account without one. They are
     also written as CSV, and the scores of the ranking as a report."""
-    ranked, figures = destination_ranking(*_tables(spark, root))
+    ranked, figures = destination_ranking(*booking_tables(spark, root))
     ranked = materialize(ranked, "booking-ranking")
     save_figures(spark, "booking-destination-ranking", figures)
     log.info("predictions: %s", write_predictions(ranked, shared_folder(spark, "booking-predictions")))

@@ -12,6 +12,8 @@ arithmetic than as interpreted lambda expressions.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,7 @@ from quarry.operators.boosting import class_probabilities, fit_one_vs_rest
 from quarry.operators.classification import (metric_report, micro_auc, confusion_matrix, roc_auc_table,
                                              fit_feature_classifier, fit_mlp_classifier)
 from quarry.operators.linear import ordered_positions
+from quarry.operators.ranks import pairwise_auc
 from quarry.sources.reports import save_figures, save_report
 from quarry.sources.tables import materialize, read_table
 
@@ -174,6 +177,20 @@ def window_features(windows: DataFrame) -> DataFrame:
     return src.mapInArrow(compute, schema)
 
 
+def mode_separability(features: DataFrame) -> DataFrame:
+    """For every two modes and every window feature how well the feature tells
+    them apart: 0.5 not at all, 0 or 1 completely. Modes without windows have
+    rows too."""
+    cells = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES]))
+    found = pairwise_auc(features.select("Mode", cells.alias("c")).select("Mode", "c.*"), "feature", "value", "Mode", MODES)
+    pairs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in combinations(range(MODES), 2)])
+    every = features.sparkSession.range(1).select(F.explode(F.array(*[F.lit(f) for f in FEATURES])).alias("feature"), pairs.alias("pairs"))
+    every = every.select("feature", F.explode("pairs").alias("p")).select("feature", "p.*")
+    return every.join(found, ["feature", "a", "b"], "left").select(
+        F.col("a").alias("mode_a"), F.col("b").alias("mode_b"), "feature",
+        F.coalesce("n_a", F.lit(0)).alias("n_a"), F.coalesce("n_b", F.lit(0)).alias("n_b"), "auc")
+
+
 # ---------------------------------------------------------- stand-in scores
 
 def stand_in_scores(scored_windows: DataFrame) -> DataFrame:
@@ -292,6 +309,15 @@ def sensor_boosted_classifier_ovr(spark: SparkSession, root: str) -> DataFrame:
     return class_probabilities(test, models, FEATURES, MODES, ["sample_id", "mode"])
 
 
+def sensor_mode_separability(spark: SparkSession, root: str) -> DataFrame:
+    """Which modes can be told apart by which feature, on training windows. The
+    best feature of every two modes is saved as a report."""
+    found = materialize(mode_separability(_labelled_features(spark, root).where("split = 'train'")), "separability")
+    best = F.max_by("feature", F.struct(F.abs(F.col("auc") - 0.5), "feature"))
+    save_report(found.where("auc IS NOT NULL").groupBy("mode_a", "mode_b").agg(best.alias("feature")), "sensor-best-features")
+    return found
+
+
 # ------------------------------------------------------ reference SQL (DuckDB)
 
 _CHECKS_SQL = """

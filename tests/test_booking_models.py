@@ -47,7 +47,7 @@ def test_user_features_one_row_per_account(spark, root):
 
 
 def test_destinations_of_the_hold_out_change_no_feature(spark, root):
-    signups, *others = M._tables(spark, root)
+    signups, *others = M.booking_tables(spark, root)
     other = F.when(M.holdout_flag() & F.col("country_destination").isNotNull(), F.lit("NDF")).otherwise(F.col("country_destination"))
     rows = [M.user_features(df, *others, ~M.holdout_flag()).drop("country_destination") for df in (signups, signups.withColumn("country_destination", other))]
     assert rows[0].exceptAll(rows[1]).count() == 0
@@ -55,7 +55,7 @@ def test_destinations_of_the_hold_out_change_no_feature(spark, root):
 
 def test_ranking_has_five_distinct_destinations_and_beats_popularity(spark, root):
     s = spark.read.parquet(f"{root}/signups.parquet")
-    ranked, report = M.destination_ranking(*M._tables(spark, root))
+    ranked, report = M.destination_ranking(*M.booking_tables(spark, root))
     per = ranked.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("country").alias("d"),
                                    F.collect_set("rank").alias("ranks")).collect()
     scoring = s.where(F.col("country_destination").isNull()).count()
