@@ -2,14 +2,20 @@
 
 Each micro-batch is appended to a store folder named by its batch id, split
 into coarse partitions (a day, a key bucket). The result rows of every
-partition the batch touched are then recomputed from the store and written
-with dynamic partition overwrite, so the result table is upserted one
+partition that new batches touched are then recomputed from the store and
+written with dynamic partition overwrite, so the result table is upserted one
 partition at a time.
 
+A backlog of many batches brings the result up to date each time the number of
+batches has doubled, and once more at its end. So the rows read again add up to
+about twice the rows there are, where an update after every batch would read
+them once per batch.
+
 Restarts are safe: Spark replays an uncommitted batch with the same id and
-the same rows, which overwrite the batch's own store folder and recompute the
-same partitions. Late rows simply touch an older partition. The state kept
-between batches is the store itself, in the shared folder, rather than an
+the same rows, which overwrite the batch's own store folder. The last batch
+that the result holds is noted after each update; a restart recomputes what
+later batches touched. Late rows simply touch an older partition. The state
+kept between batches is the store itself, in the shared folder, rather than an
 unbounded in-memory state store.
 """
 
@@ -18,6 +24,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,27 +46,42 @@ def table_stream(spark: SparkSession, path: str, schema, files_per_batch: int =
 
 class PartitionUpsert:
     """foreachBatch sink that keeps ``result`` equal to
-    ``recompute(all rows so far)``, partition by partition."""
+    ``recompute(all rows so far)``, partition by partition. Call ``update``
+    after the last batch, for those that the result does not hold yet."""
 
-    def __init__(self, store: str, result: str, part: Column,
+    def __init__(self, spark: SparkSession, base: str, part: Column,
                  recompute: Callable[[DataFrame], DataFrame]):
-        self.store, self.result, self.part, self.recompute = store, result, part, recompute
+        self.spark, self.part, self.recompute = spark, part, recompute
+        self.store, self.result, self.progress = (os.path.join(base, n) for n in ("store", "result", "progress"))
+        self._note(-1)
+        self.held = spark.read.parquet(self.progress).agg(F.max("batch")).first()[0]
+
+    def _note(self, batch_id: int) -> None:
+        self.spark.range(batch_id, batch_id + 1, numPartitions=1).toDF("batch").write.mode("append").parquet(self.progress)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(PART, self.part)
-        (rows.write.mode("overwrite").partitionBy(PART)
+        # one file per partition, however many tasks read the batch
+        (batch.withColumn(PART, self.part).repartition(PART).write.mode("overwrite").partitionBy(PART)
          .parquet(os.path.join(self.store, f"batch={batch_id}")))
-        spark = batch.sparkSession
-        # partitions touched by this batch: bounded by days or key buckets
-        touched = [r[0] for r in spark.read.parquet(os.path.join(self.store, f"batch={batch_id}"))
-                   .select(PART).distinct().collect()]
+        if batch_id >= 2 * self.held + 1:
+            self.update()
+
+    def update(self) -> None:
+        try:
+            stored = self.spark.read.option("basePath", self.store).parquet(self.store)
+        except AnalysisException as e:
+            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return  # no batch had a row
+        # partitions touched since the last update: bounded by days or key buckets
+        touched = stored.where(F.col("batch") > self.held).groupBy(PART).agg(F.max("batch")).collect()
         if not touched:
             return
-        history = spark.read.option("basePath", self.store).parquet(self.store).where(
-            F.col(PART).isin(touched)).drop("batch")
-        out = self.recompute(history)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        history = stored.where(F.col(PART).isin([r[0] for r in touched])).drop("batch")
+        (self.recompute(history).repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PART).parquet(self.result))
+        self.held = max(r[1] for r in touched)
+        self._note(self.held)
 
 
 def run_upsert_stream(spark: SparkSession, stream: DataFrame, part: Column,
@@ -69,9 +91,10 @@ def run_upsert_stream(spark: SparkSession, stream: DataFrame, part: Column,
     partition-upserted result table; returns the result folder. With
     ``folder`` set, a rerun resumes from the progress saved there."""
     base = folder or shared_folder(spark, purpose)
-    sink = PartitionUpsert(os.path.join(base, "store"), os.path.join(base, "result"), part, recompute)
+    sink = PartitionUpsert(spark, base, part, recompute)
     q = (stream.writeStream.trigger(availableNow=True)
          .option("checkpointLocation", os.path.join(base, "checkpoint"))
          .foreachBatch(sink).start())
     q.awaitTermination()
+    sink.update()
     return sink.result
