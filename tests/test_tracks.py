@@ -59,3 +59,18 @@ def test_neighbours_are_symmetric_and_exclude_self(spark, sf001):
     for (a, b), h in d.items():
         if (b, a) in d:
             assert d[(b, a)] == h
+
+
+def test_search_begins_at_the_distance_that_the_density_asks_for(spark, monkeypatch):
+    # made-up tracks of three points, scattered evenly over a square
+    pts = spark.range(3000).selectExpr("id AS track", "explode(array(0, 1, 2)) AS i", "xxhash64(id, 1) AS a", "xxhash64(id, 2) AS b").selectExpr(
+        "track", "'12:00:00' AS time", "int(pmod(a, 1000) + i * pmod(a, 97)) AS x", "int(pmod(b, 1000) + i * pmod(b, 89)) AS y")
+    compared, candidates = [], T._candidates
+
+    def counted(*args):
+        compared.append(candidates(*args).count())
+        return candidates(*args)
+
+    monkeypatch.setattr(T, "_candidates", counted)
+    assert T.nearest_tracks(pts).count() == 9000
+    assert len(compared) <= 3 and sum(compared) <= 20 * 3000
