@@ -301,7 +301,7 @@ def sensor_boosted_classifier_ovr(spark: SparkSession, root: str) -> DataFrame:
     train, test = f.where(F.col("split") == "train"), f.where(F.col("split") == "test")
     valid = F.pmod(F.xxhash64("sample_id", F.lit(3)), F.lit(5)) == 0
     models = fit_one_vs_rest(train.where(~valid), train.where(valid), FEATURES, "Mode", MODES,
-                             patience=5, max_rounds=200, depth=5, step=0.1, first_rounds=60, least_gain=0.01)
+                             patience=5, max_rounds=200, depth=5, step=0.1, least_gain=0.01)
     losses = [(k, *round_) for k, m in models.items() for round_ in m.losses]
     save_report(spark.createDataFrame(losses, "mode int, round int, fit_loss double, valid_loss double").coalesce(1), "sensor-boosting-losses")
     save_figures(spark, "sensor-boosting-rounds", {f"mode {k}": m.rounds for k, m in models.items()})

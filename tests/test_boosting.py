@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import boosting
 from quarry.operators.boosting import BoostedTrees, Tree, fit_boosted, shapley_values, stopping_round
 from quarry.operators.classification import metric_report, ovo_macro_auc
 from quarry.plans import listing_models as M
@@ -68,6 +69,18 @@ def test_fitted_trees_explain_their_scores(spark):
     assert np.mean((held.score - held.y) ** 2) == pytest.approx(min(losses), rel=1e-6)
 
 
+def test_no_round_is_grown_twice(spark, monkeypatch):
+    # made-up rows: a curve that takes many small steps to follow
+    x = np.random.default_rng(4).random(500)
+    df = spark.createDataFrame([(i, float(v), float(np.sin(9 * v))) for i, v in enumerate(x)], "id int, a double, y double")
+    grown, grow = [], boosting._Boosting.grow
+    monkeypatch.setattr(boosting._Boosting, "grow", lambda *args: grown.append(1) or grow(*args))
+    models = [fit_boosted(df.where("id >= 100"), df.where("id < 100"), ["a"], "y", patience=3, max_rounds=9, depth=2, first_rounds=n) for n in (2, 20)]
+    assert len(grown) == sum(len(m.losses) + 1 for m in models)
+    # scores that were kept on the way are those of all trees
+    assert np.allclose(models[0].losses, models[1].losses) and models[0].rounds == models[1].rounds == 9
+
+
 def test_boosted_prices_beat_the_laws(spark, sf001):
     v = M.listing_boosted_regressor(spark, sf001).toPandas()
     r2 = 1 - ((v.actual_price - v.predicted_price) ** 2).sum() / ((v.actual_price - v.actual_price.mean()) ** 2).sum()
