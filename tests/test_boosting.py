@@ -51,6 +51,19 @@ def test_shapley_values_match_all_orders_of_features():
             assert found[i] == pytest.approx(1.5 * share)
 
 
+def test_leaves_are_worked_out_once_for_all_rows(monkeypatch):
+    # a made-up tree with two ways of two conditions and one of one
+    tree = Tree(*map(np.array, ([0, 1, -1, -1, -1], [.5, .3, 0, 0, 0], [1, 3, -1, -1, -1], [2, 4, -1, -1, -1], [0, 0, 1., 5., 2.], [100, 60, 40, 25, 35])))
+    calls, shares = [], boosting._leaf_shares
+    monkeypatch.setattr(boosting, "_leaf_shares", lambda x: calls.append(1) or shares(x))
+    model = BoostedTrees([tree, tree], [1.0, 0.1], ["a", "b"], [])
+    for seed in range(3):
+        x = np.random.default_rng(seed).random((20, 2))
+        base, values = model.shapley(x)
+        assert np.allclose(base + values.sum(1), model.score(x))
+    assert len(calls) == 2
+
+
 def test_fitted_trees_explain_their_scores(spark):
     # made-up rows: a step in a, a slope in b, noise in c, some values missing
     rng = np.random.default_rng(1)
