@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import scalar as S
-from quarry.plans.bookings import (activity_profile, class_weights, clean_signups, median_lookup,
+from quarry.plans.bookings import (activity_profile, class_weights, clean_signups, median_lookup, per_account,
                                    popularity_ranking, population_join, training_accounts)
 from quarry.sources.reports import save_figures
 from quarry.sources.tables import csv_sink, materialize, read_table, shared_folder
@@ -106,12 +106,12 @@ def user_features(signups: DataFrame, sessions: DataFrame, destinations: DataFra
     known = training_accounts(clean).where(learn)
     lookups = median_lookup(known, LOOKUP_COLUMNS, "age").join(destination_lookups(known, destinations, buckets), ["column", "value"], "left")
     lookups = materialize(lookups, "booking-lookups")
-    out = clean.join(cal, "id", "left").join(activity_profile(signups, sessions), "id", "left").join(age_mates(buckets), ["age_group", "gender"], "left")
+    out = clean.join(per_account(cal), "id", "left").join(per_account(activity_profile(signups, sessions)), "id", "left").join(age_mates(buckets), ["age_group", "gender"], "left")
     for c in LOOKUP_COLUMNS:
         lk = lookups.where(F.col("column") == c).select(F.col("value").alias(c), F.col("median_age").alias(f"{c}_median_age"),
                                                         F.col("distance").alias(f"{c}_distance"), F.col("language_distance").alias(f"{c}_language_distance"))
         out = out.join(lk, c, "left")  # one row per value of c
-    return out.join(crossed_stacked_feature(signups, learn), "id", "left")
+    return out.join(per_account(crossed_stacked_feature(signups, learn)), "id", "left")
 
 
 def holdout_flag(key: str = "id", seed: int = 11) -> F.Column:
@@ -163,8 +163,8 @@ def top_destinations(model, classes: list[str], rows: DataFrame, k: int = TOP) -
 def mean_ndcg(ranked: DataFrame, truth: DataFrame) -> float | None:
     """Mean NDCG@5 with one relevant destination: 1 / log2(rank + 1) when
     the true destination is ranked, else 0."""
-    hit = ranked.join(truth, (ranked["id"] == truth["tid"]) & (ranked["country"] == truth["truth"]))
-    gains = truth.join(hit.select(F.col("tid").alias("hid"), "rank"), truth["tid"] == F.col("hid"), "left")
+    hit = ranked.join(per_account(truth), (ranked["id"] == truth["tid"]) & (ranked["country"] == truth["truth"]))
+    gains = truth.join(per_account(hit.select(F.col("tid").alias("hid"), "rank")), truth["tid"] == F.col("hid"), "left")
     return gains.agg(F.avg(F.coalesce(1.0 / F.log2(F.col("rank") + 1.0), F.lit(0.0)))).first()[0]
 
 

@@ -95,6 +95,13 @@ def category_counts(sessions: DataFrame, fields: list[str] = SESSION_FIELDS) ->
     return stacked.groupBy("user_id", "field", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
+def per_account(df: DataFrame) -> DataFrame:
+    """``df``, to be joined by sorting. A few columns of many accounts are so
+    small as Parquet that they would be taken for a small table and gathered in
+    the driver to be broadcast."""
+    return df.hint("merge")
+
+
 def activity_profile(signups: DataFrame, sessions: DataFrame) -> DataFrame:
     """Signups with per-user session aggregates; no sessions means NULL."""
     at = F.col("action_type")
@@ -104,7 +111,7 @@ def activity_profile(signups: DataFrame, sessions: DataFrame) -> DataFrame:
                 .groupBy("user_id")
                 .agg(F.count(F.lit(1)).alias("sessions"), *secs_stats_columns(),
                      *[F.count_if(at == t).alias(names[t]) for t in PROFILE_ACTION_TYPES]))
-    out = signups.select("id").join(per_user, signups["id"] == per_user["user_id"], "left")
+    out = signups.select("id").join(per_account(per_user), signups["id"] == per_user["user_id"], "left")
     return out.select("id", "sessions", "secs_elapsed_min", "secs_elapsed_max", "secs_elapsed_mean",
                       "secs_elapsed_median", "secs_elapsed_std",
                       *[names[t] for t in PROFILE_ACTION_TYPES])
@@ -155,7 +162,7 @@ def destination_population(destinations: DataFrame, buckets: DataFrame) -> DataF
 def population_join(train: DataFrame, destinations: DataFrame, buckets: DataFrame) -> DataFrame:
     dims = destination_population(destinations, buckets).where(
         F.col("population_in_thousands").isNotNull())
-    return train.join(dims, "country_destination", "inner")
+    return train.join(F.broadcast(dims), "country_destination", "inner")  # one row per destination
 
 
 def attribute_medians(joined: DataFrame, columns: list[str] = CATEGORY_COLUMNS,

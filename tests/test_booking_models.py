@@ -66,3 +66,9 @@ def test_ranking_has_five_distinct_destinations_and_beats_popularity(spark, root
     M.write_predictions(ranked, path)
     back = spark.read.option("header", True).csv(path)
     assert back.columns == ["id", "country"] and back.count() == 5 * scoring
+
+
+def test_no_table_of_accounts_is_gathered_for_a_broadcast(spark, root, monkeypatch):
+    monkeypatch.setattr(M, "crossed_stacked_feature", lambda signups, learn: signups.select("id", F.col("language").alias("weighted_feature")))
+    plan = M.user_features(*M.booking_tables(spark, root))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [id#" in plan and "BroadcastHashJoin [id#" not in plan
