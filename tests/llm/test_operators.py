@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from quarry.llm import jobs
+from quarry.llm import jobs, line_dedup
 from quarry.llm.bpe import WordEncoder, load_vocabulary
 from quarry.llm.components import components
 from quarry.llm.exact_copies import copy_groups, drop_copies
@@ -173,6 +173,61 @@ def test_large_groups_of_lines_are_cut_by_compared_length(spark, monkeypatch):
     assert got == {1: 1, 2: 1}
 
 
+def test_lines_with_a_common_key_are_connected_as_by_comparing_all():
+    # invented lines: copies of a few, each with some words replaced
+    random = np.random.default_rng(8)
+    word = lambda: "".join(random.choice(list("abcdefgh"), 4))
+    bases, lines = [[word() for _ in range(25)] for _ in range(6)], []
+    for i in range(240):
+        own = list(bases[i % 6])
+        for at in random.integers(0, 25, i % 9):
+            own[at] = word()
+        lines.append(" ".join(own))
+    a, b, _, _ = line_dedup._signatures(lines)
+    keys = random.integers(0, 3, len(lines)).astype("u4")
+    order = np.lexsort((line_dedup._lengths(a, b), keys))
+    keys, a, b = keys[order], a[order], b[order]
+    expected, compared = np.arange(len(keys)), 0
+    for i in range(len(keys)):
+        for j in np.flatnonzero((keys == keys[i]) & line_dedup.alike(a, b, a[i], b[i], 80)):
+            one, other = sorted((expected[i], expected[j]))
+            expected[expected == other] = one
+            compared += i != j
+    assert compared and line_dedup.connected(keys, a, b, 80).tolist() == expected.tolist()
+
+
+def test_min_hashes_agree_as_often_as_pieces_are_shared():
+    random = np.random.default_rng(2)
+    for size in (12, 60, 300):
+        pairs, shares = [], []
+        for _ in range(400):  # invented text with one stretch replaced
+            one = "".join(random.choice(list("abcdefghijklmnop"), size))
+            at = random.integers(0, size - 4)
+            other = one[:at] + "z" * max(2, size // 10) + one[at + max(2, size // 10):]
+            sets = [{(t + "\n" * 4)[i:i + 5] for i in range(len(t))} for t in (one, other)]
+            pairs.append((one, other))
+            shares.append(len(sets[0] & sets[1]) / len(sets[0] | sets[1]))
+        one, other = (line_dedup.min_hashes(list(t)) for t in zip(*pairs))
+        assert abs((one == other).mean() - np.mean(shares)) < 0.02
+
+
+def test_edit_similarity_stops_early_on_long_unlike_lines():
+    class Counted(str):
+        read = 0
+
+        def __getitem__(self, at):
+            return Counted(str.__getitem__(self, at))
+
+        def __iter__(self):
+            for c in str.__iter__(self):
+                Counted.read += 1
+                yield c
+
+    random = np.random.default_rng(4)
+    one, other = ("".join(random.choice(list("abcdefghijklmnop"), 3000)) for _ in range(2))
+    assert not edit_similar(Counted(one), Counted(other), 80) and Counted.read < 3000 + 1500
+
+
 def test_edit_similarity_is_levenshtein():
     random = np.random.default_rng(1)
     for _ in range(500):
