@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.classification import metric_report, ovo_macro_auc
 from quarry.plans import sensors as S
+from quarry.sources import arrays
+from quarry.sources.tables import shared_folder
 from tests.oracle import assert_matches
 
 CASES = [
@@ -67,3 +71,16 @@ def test_classifiers_separate_modes(spark, job):
     assert auc >= 0.9, auc
     if job is not S.sensor_mlp_classifier:  # raw readings say less than window features
         assert min(auc, rep["macro avg"].precision, rep["macro avg"].recall) >= 0.92
+
+
+def test_array_shards_are_handed_on_in_parts(spark, monkeypatch):
+    # made-up windows of 2 x 3, some values missing
+    rows = [(i, "ab"[i % 2], [[float(i), None, 2.0], [3.0, 4.0, 5.0]], [i % 2, 1 - i % 2]) for i in range(25)]
+    table = spark.createDataFrame(rows, arrays.WINDOW_SCHEMA).coalesce(1)
+    path = arrays.write_array_shards(table, shared_folder(spark, "windows"))
+    assert sorted(tuple(r) for r in arrays.read_array_shards(spark, path).collect()) == rows
+    monkeypatch.setattr(arrays, "ROWS_AT_ONCE", 5)
+    files = [pa.RecordBatch.from_pydict({"path": [str(f)], "content": [f.read_bytes()]}) for f in sorted(Path(path).rglob("*.npz"))]
+    assert [b.num_rows for b in arrays._parse(files)] == [5, 5, 3, 5, 5, 2]
+    with pytest.raises(ValueError):
+        arrays._dense(pa.array([[1.0], [1.0, 2.0]]))
