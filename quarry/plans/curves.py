@@ -145,17 +145,20 @@ def _batched_lsq(D: np.ndarray, y: np.ndarray):
 
 
 class _Profile:
-    """A stack of designs whose Gram inverses are reused for many targets:
-    for target r, c = G^-1 D'r and SSE = r'r - c'D'r."""
+    """A stack of F designs of k columns, solved for many targets at once: for
+    target r, c = G^-1 D'r and SSE = r'r - c'D'r. All designs lie in one matrix,
+    so that D'r of all targets is a single product."""
 
     def __init__(self, D: np.ndarray):
-        self.Dt = D.transpose(0, 2, 1)
-        self.Ginv = np.linalg.inv(self.Dt @ D + 1e-12 * np.eye(D.shape[2]))
+        Dt = np.ascontiguousarray(D.transpose(0, 2, 1))
+        self.Ginv = np.linalg.inv(Dt @ D + 1e-12 * np.eye(D.shape[2]))
+        self.rows = Dt.reshape(-1, D.shape[1])
 
-    def solve(self, r: np.ndarray):
-        b = self.Dt @ r
-        c = (self.Ginv @ b[..., None])[..., 0]
-        return c, float(r @ r) - (c * b).sum(axis=1)
+    def solve(self, targets: np.ndarray):
+        """Coefficients (F, k, targets) and errors (F, targets); a target is a column."""
+        b = (self.rows @ targets).reshape(*self.Ginv.shape[:2], -1)
+        c = self.Ginv @ b
+        return c, (targets * targets).sum(axis=0) - (c * b).sum(axis=1)
 
 
 def _log_designs(x: np.ndarray, xl0: np.ndarray) -> np.ndarray:
@@ -191,12 +194,11 @@ def _log_candidates(x: np.ndarray, y: np.ndarray, spread: int = 40) -> list[np.n
     return [np.array([al, g, wl0, c - al * math.log(wl0)]) for (al, c), g in zip(coef, xl0[picks])]
 
 
-def _cos_stage(x: np.ndarray, r: np.ndarray, freqs: np.ndarray, prof: _Profile) -> np.ndarray:
+def _cos_stage(x: np.ndarray, r: np.ndarray, freqs: np.ndarray, coef: np.ndarray, sse: np.ndarray) -> np.ndarray:
     """Cosine-plus-line stage by variable projection: for a given wc the
     model is linear in cos, sin, x and 1; the profile over wc is walked
     downhill from the start value, then polished."""
     _, _, wc0, _, _ = COS_START
-    coef, sse = prof.solve(r)
     k = _downhill(sse, int(np.argmin(np.abs(freqs - wc0))))
     w = freqs[k]
     a, b, yx, yc0 = coef[k]
@@ -213,8 +215,11 @@ def fit_curve(x: np.ndarray, y: np.ndarray):
     freqs = np.linspace(1e-3, 4 * COS_START[2], 1200)
     prof = _Profile(_cos_designs(x, freqs))
     best, best_sse = None, np.inf
-    for p1 in _log_candidates(x, y):
-        p2 = _cos_stage(x, y - _f1(p1, x), freqs, prof)
+    candidates = _log_candidates(x, y)
+    left = np.stack([y - _f1(p1, x) for p1 in candidates], axis=1)
+    coef, errors = prof.solve(left)
+    for i, p1 in enumerate(candidates):
+        p2 = _cos_stage(x, left[:, i], freqs, coef[:, :, i], errors[:, i])
         p = np.concatenate([p1, p2])
         e = y - model(p, x)
         sse = float(e @ e)

@@ -50,6 +50,15 @@ def test_fit_reaches_the_best_two_stage_error(spark):
     assert p["r2"] > 0.9
 
 
+def test_many_targets_are_solved_at_once():
+    random = np.random.default_rng(3)
+    designs, targets = random.normal(size=(7, 30, 4)), random.normal(size=(30, 5))
+    coef, errors = C._Profile(designs).solve(targets)
+    for i in range(7):
+        expected, error, _, _ = np.linalg.lstsq(designs[i], targets, rcond=None)
+        assert coef[i] == pytest.approx(expected) and errors[i] == pytest.approx(error)
+
+
 def test_extrapolation_grid_and_fit_quality(spark, sf001):
     out = C.curve_fit_extrapolation(spark, sf001)
     con = duck(sf001)
