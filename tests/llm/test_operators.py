@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -23,6 +24,7 @@ from quarry.llm.jaccard_join import similar_documents
 from quarry.llm.line_dedup import edit_similar, repeated_lines
 from quarry.llm.packing import pack
 from quarry.llm.quotes import link_replies
+from quarry.llm.shingles import text_slices, word_hashes
 from quarry.llm.source_mix import mix
 from quarry.llm.token_files import from_planes, read_token_files, to_planes, write_token_files
 from quarry.llm.url_templates import judge_urls
@@ -116,6 +118,16 @@ def test_rows_without_an_id_link_with_like_ones(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 7), (0, 7), (7, 7), (8, 8)]
 
 
+def test_long_batches_are_hashed_a_little_at_a_time():
+    texts = pa.array(["some made-up words of a text " * 300] * 1000)  # 9 MB
+    tracemalloc.start()
+    for data, _ in text_slices(texts):
+        word_hashes(data)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6
+
+
 def test_large_groups_are_compared_in_tiles(spark, monkeypatch):
     from quarry.llm import jaccard_join
 
