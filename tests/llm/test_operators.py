@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import tracemalloc
 import zlib
 
@@ -29,7 +30,7 @@ from quarry.llm.source_mix import mix
 from quarry.llm.token_files import from_planes, read_token_files, to_planes, write_token_files
 from quarry.llm.url_templates import judge_urls
 from quarry.llm.vector_search import nearest
-from quarry.sources.tables import shared_folder
+from quarry.sources.tables import materialize, shared_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, count string"
 LONG = " ".join(f"word{i % 5000}" for i in range(60_000))
@@ -128,6 +129,20 @@ def test_long_batches_are_hashed_a_little_at_a_time():
     assert peak < 40e6
 
 
+def test_written_tables_leave_no_shuffle_files(spark):
+    def shuffled() -> set[str]:
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ")
+        return {f for f in blocks.split() if "/shuffle_" in f}
+
+    before = shuffled()
+    table = materialize(spark.range(1000).repartition(4, "id").groupBy("id").count(), "test")
+    for _ in range(50):  # Spark deletes them in the background
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before and table.count() == 1000
+
+
 def test_large_groups_are_compared_in_tiles(spark, monkeypatch):
     from quarry.llm import jaccard_join
 
