@@ -228,7 +228,7 @@ SESSIONS_SCHEMA = ("user_id string, action string, action_type string, action_de
 USER_BUCKETS = 64
 
 
-def session_stats_stream(spark: SparkSession, path: str, files_per_batch: int = 1,
+def session_stats_stream(spark: SparkSession, path: str, files_per_batch: int | None = None,
                          folder: str | None = None) -> DataFrame:
     """Stream session rows from ``path`` and keep per-user row counts and
     secs_elapsed statistics current. Users are hashed into buckets; a batch

@@ -31,12 +31,16 @@ from pyspark.sql import functions as F
 from quarry.sources.tables import shared_folder
 
 PART = "_part"
+#: Small files share a batch of up to so many bytes, as every batch has a cost of its own.
+BATCH_BYTES = 128 << 20
 
 
-def table_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = 1) -> DataFrame:
     """A Parquet table (a folder, or a single file) read as a file stream
-    with a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    with a declared schema. Without ``files_per_batch`` a batch takes files up
+    to ``BATCH_BYTES``, at least one."""
+    reader = spark.readStream.schema(schema)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if os.path.isdir(path):
         return reader.parquet(path)
     folder, name = os.path.split(path)

@@ -84,10 +84,10 @@ def test_session_stream_restart_matches_batch_stats(spark, odd):
     for i, ch in enumerate(chunks[:2]):
         pq.write_table(pa.Table.from_pandas(ch, preserve_index=False), os.path.join(data, f"p{i}.parquet"))
     state = os.path.join(work, "state")
-    B.session_stats_stream(spark, data, folder=state)
+    B.session_stats_stream(spark, data, files_per_batch=1, folder=state)
     for i, ch in enumerate(chunks[2:], start=2):
         pq.write_table(pa.Table.from_pandas(ch, preserve_index=False), os.path.join(data, f"p{i}.parquet"))
-    out = B.session_stats_stream(spark, data, folder=state)
+    out = B.session_stats_stream(spark, data, files_per_batch=1, folder=state)
     sql = ("SELECT user_id, count(*) AS rows, " + B._SECS_STATS_SQL
            + " FROM web_sessions WHERE user_id IS NOT NULL GROUP BY user_id")
     assert_matches(out, sql, odd, ["user_id"], rtol=1e-9)

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.plans.futures import hourly_stream
 from quarry.streaming.upsert import PART, run_upsert_stream, table_stream
 
 SCHEMA = "k long, v long"
@@ -51,3 +52,13 @@ def test_an_interrupted_update_is_made_up_for(spark):
         run_upsert_stream(spark, table_stream(spark, folder, SCHEMA), F.col("k") % 2, fail_at_last, "upsert-test", state)
     result = run_upsert_stream(spark, table_stream(spark, folder, SCHEMA), F.col("k") % 2, _sums, "upsert-test", state)
     assert spark.read.parquet(result).agg(F.sum("n")).first()[0] == 30
+
+
+def test_small_files_share_a_batch(spark):
+    work = tempfile.mkdtemp(prefix="quarry-upsert-")
+    folder, state = os.path.join(work, "in"), os.path.join(work, "state")
+    ticks = spark.range(40).selectExpr("timestamp_ntz'2021-01-04 10:00:00' + make_dt_interval(0, 0, id) AS tick_time", "'T' AS ticker_full_name", "'B' AS basket", "double(id) AS close_candle")
+    ticks.repartition(8).write.parquet(folder)
+    means = hourly_stream(spark, folder, folder=state)
+    assert [tuple(r) for r in means.select("n", "mean").collect()] == [(40, 19.5)]
+    assert len([f for f in os.listdir(os.path.join(state, "store")) if f.startswith("batch=")]) == 1
